@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,5 +50,25 @@ def gapless_rank(df: DataFrame, order_col: str, out_col: str = "rank0",
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and continue from there."""
-    return df.checkpoint(eager=True)
+    """Materialize ``df`` in the reliable checkpoint folder and continue from there.
+
+    The frame is persisted first so that the checkpoint writes what the first pass
+    computed instead of computing it again; files in the shared checkpoint folder
+    survive the loss of executors.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a frame that arrived in fewer partitions than there are task slots.
+
+    Large inputs arrive in many splits and are returned unchanged.
+    """
+    if min_partitions is None:
+        min_partitions = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df

@@ -114,12 +114,11 @@ def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     live = all_edges
     dropped = None
     for _ in range(max_rounds):
-        if live.isEmpty():
-            break
         targets = live.select(F.col("b").alias("a")).distinct()
         free = live.select("a").distinct().join(targets, "a", "left_anti")
-        newly = live.join(free, "a", "left_semi").select(F.col("b").alias("seq")).distinct()
-        newly = cut_lineage(newly)
+        newly = cut_lineage(live.join(free, "a", "left_semi").select(F.col("b").alias("seq")).distinct())
+        if newly.isEmpty():
+            break
         dropped = newly if dropped is None else dropped.unionByName(newly)
         live = cut_lineage(
             live.join(newly.withColumnRenamed("seq", "a"), "a", "left_anti")

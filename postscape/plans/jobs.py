@@ -110,3 +110,262 @@ def store_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'store_vectors')}/vectors"
     write_vectors(Tables(spark, tables_dir).post_vectors, path)
     return read_vectors(spark, path).withColumn("dim", F.size("embedding").cast("int"))
+
+
+# ---- keywords ------------------------------------------------------------------
+
+def _topic_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """post_topics joined to raw_posts on seq, with cleaned_text ('' for null text)."""
+    t = Tables(spark, tables_dir)
+    posts = t.post_topics.join(t.raw_posts, "seq", "left")
+    return posts.withColumn("cleaned_text", F.coalesce(C.normalize_text("text"), F.lit("")))
+
+
+def tokenize_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.keywords import tokenize
+    return tokenize(C.add_cleaned_text(_raw_nonnull(spark, tables_dir)))
+
+
+def _keywords(spark, tables_dir):
+    from postscape.operators.keywords import cluster_keywords
+    return cluster_keywords(_topic_posts(spark, tables_dir).select("seq", "ord", "cluster_label", "cleaned_text"))
+
+
+def class_term_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _keywords(spark, tables_dir)[0]
+
+
+def term_class_frequency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.keywords import term_class_frequency
+    return term_class_frequency(_keywords(spark, tables_dir)[0])
+
+
+def ctfidf_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _keywords(spark, tables_dir)[1].select("cluster_label", "term", "score")
+
+
+def top_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _keywords(spark, tables_dir)[2]
+
+
+def attach_cluster_info_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.keywords import attach_cluster_info
+    lists = _keywords(spark, tables_dir)[3].select("cluster_label", "ctfidf_keywords")
+    topics = Tables(spark, tables_dir).post_topics.select("seq", "cluster_label")
+    return attach_cluster_info(topics, lists)
+
+
+def sample_per_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.keywords import sample_per_cluster
+    return sample_per_cluster(_topic_posts(spark, tables_dir))
+
+
+def name_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import name_clusters
+    posts = _topic_posts(spark, tables_dir).select("seq", "ord", "cluster_label", "cleaned_text")
+    return name_clusters(posts)
+
+
+def label_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import label_clusters
+    from postscape.session import new_run_dir
+    from postscape.sources.stage_store import read_stage, write_stage
+    posts = _topic_posts(spark, tables_dir).select("seq", "ord", "cluster_label", "cleaned_text")
+    path = f"{new_run_dir(spark, 'label_clusters')}/labelled"
+    write_stage(label_clusters(posts), path)
+    return read_stage(spark, path).select("seq", "cluster_label", "ctfidf_keywords", "cluster_title")
+
+
+# ---- places --------------------------------------------------------------------
+
+def _cleaned_raw(spark, tables_dir):
+    return C.add_cleaned_text(_raw_nonnull(spark, tables_dir))
+
+
+def extract_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.places import extract_places
+    return extract_places(_cleaned_raw(spark, tables_dir), Tables(spark, tables_dir).gazetteer)
+
+
+def geocode_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.places import extract_places, geocode_places
+    gaz = Tables(spark, tables_dir).gazetteer
+    return geocode_places(extract_places(_cleaned_raw(spark, tables_dir), gaz), gaz)
+
+
+def _geolocated(spark, tables_dir):
+    from postscape.operators.places import geolocate
+    return geolocate(_cleaned_raw(spark, tables_dir).select("seq", "cleaned_text"),
+                     Tables(spark, tables_dir).gazetteer)
+
+
+def geolocate_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Geolocate every post, store the table, log the coverage, return the stored table."""
+    from postscape.plans.stages import report_coverage
+    from postscape.session import new_run_dir
+    from postscape.sources.stage_store import read_stage, write_stage
+    path = f"{new_run_dir(spark, 'geolocate_posts')}/geolocated"
+    write_stage(_geolocated(spark, tables_dir).select("seq", "cleaned_text", "location_name", "lat", "lon"), path)
+    stored = read_stage(spark, path)
+    report_coverage(stored)
+    return stored
+
+
+def geo_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.places import geo_coverage
+    return geo_coverage(_geolocated(spark, tables_dir))
+
+
+def only_geocoded_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.places import only_geocoded
+    return only_geocoded(_geolocated(spark, tables_dir)).select("seq", "location_name", "lat", "lon")
+
+
+def place_mentions_by_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.places import place_mentions_by_cluster
+    located = Tables(spark, tables_dir).post_topics.join(_geolocated(spark, tables_dir), "seq")
+    return place_mentions_by_cluster(located)
+
+
+# ---- topics --------------------------------------------------------------------
+
+def distinct_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import distinct_labels
+    return distinct_labels(Tables(spark, tables_dir).post_topics)
+
+
+def dense_cluster_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import dense_cluster_ids
+    return dense_cluster_ids(Tables(spark, tables_dir).post_topics).select("seq", "cluster_label", "cluster_id")
+
+
+def assign_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import assign_batches
+    return assign_batches(Tables(spark, tables_dir).post_topics)
+
+
+def extract_assignments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import extract_assignments
+    return extract_assignments(Tables(spark, tables_dir).topic_replies)
+
+
+def normalize_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import extract_assignments, normalize_label
+    names = extract_assignments(Tables(spark, tables_dir).topic_replies).select(F.col("name").alias("raw_label")).distinct()
+    return names.select("raw_label", normalize_label(F.col("raw_label")).alias("label"))
+
+
+def clean_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import clean_title, extract_assignments, normalize_label
+    names = extract_assignments(Tables(spark, tables_dir).topic_replies).select(F.col("name").alias("raw_title"))
+    pairs = names.select("raw_title", normalize_label(F.col("raw_title")).alias("label")).distinct()
+    return pairs.select("raw_title", "label", clean_title(F.col("raw_title"), F.col("label")).alias("title"))
+
+
+def _attached(spark, tables_dir):
+    from postscape.operators.topics import attach_assignments, extract_assignments
+    t = Tables(spark, tables_dir)
+    return attach_assignments(t.topic_batches, extract_assignments(t.topic_replies))
+
+
+def attach_assignments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _attached(spark, tables_dir)
+
+
+def merge_similar_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import label_first_ord, merge_similar_labels
+    labels = label_first_ord(_attached(spark, tables_dir), Tables(spark, tables_dir).post_topics)
+    return merge_similar_labels(labels)
+
+
+def extract_label_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import extract_label_map
+    return extract_label_map(Tables(spark, tables_dir).theme_replies)
+
+
+def _themed(spark, tables_dir):
+    from postscape.operators.topics import apply_label_map, combined_label_map, extract_label_map
+    t = Tables(spark, tables_dir)
+    return apply_label_map(t.post_topics, combined_label_map(extract_label_map(t.theme_replies)))
+
+
+def apply_label_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _themed(spark, tables_dir).select("seq", "cluster_label", "theme")
+
+
+def cluster_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import theme_sizes
+    return theme_sizes(_themed(spark, tables_dir))
+
+
+def batch_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.topics import batch_prompts, known_labels
+    t = Tables(spark, tables_dir)
+    texts = C.add_cleaned_text(t.raw_posts).select("seq", "cleaned_text")
+    return batch_prompts(t.topic_batches, texts, known_labels(t.post_topics))
+
+
+# ---- export --------------------------------------------------------------------
+
+def rank_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.export import cluster_sizes, rank_clusters
+    return rank_clusters(cluster_sizes(Tables(spark, tables_dir).post_topics)).select("cluster_label", "total_posts", "rank")
+
+
+def point_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.export import point_features
+    from postscape.operators.places import only_geocoded
+    t = Tables(spark, tables_dir)
+    located = only_geocoded(_geolocated(spark, tables_dir)).select("seq", "location_name", "lat", "lon")
+    posts = (located.join(t.raw_posts.select("seq", "id", "text", "created_at"), "seq")
+             .join(t.post_layout, "seq", "left"))
+    feats = point_features(posts, ["id", "text", "created_at", "location_name"])
+    return feats.select("seq", "coordinates", F.coalesce("id", F.lit("")).alias("id"),
+                        F.coalesce("created_at", F.lit("")).alias("created_at"),
+                        "location_name", "umap_x", "umap_y", "feature_json")
+
+
+def _labelled_geolocated(spark, tables_dir):
+    """post_topics posts with keywords, title, place, point and layout."""
+    from postscape.operators.places import geolocate
+    from postscape.plans.stages import label_clusters
+    t = Tables(spark, tables_dir)
+    posts = _topic_posts(spark, tables_dir)
+    labelled = label_clusters(posts.select("seq", "ord", "cluster_label", "cleaned_text")).drop("cluster_label", "ord", "cleaned_text")
+    located = geolocate(posts, t.gazetteer)
+    return located.join(labelled, "seq").join(t.post_layout, "seq", "left")
+
+
+def cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.export import cluster_summary
+    return cluster_summary(_labelled_geolocated(spark, tables_dir))
+
+
+def write_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import SUMMARY_ELEMENT, write_summary
+    from postscape.session import new_run_dir
+    from postscape.sources.geojson import read_json_array
+    from postscape.operators.export import cluster_summary
+    path = f"{new_run_dir(spark, 'cluster_summary')}/clusters.json"
+    write_summary(cluster_summary(_labelled_geolocated(spark, tables_dir)), path)
+    return read_json_array(spark, path, SUMMARY_ELEMENT)
+
+
+def export_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import export_map
+    from postscape.session import new_run_dir
+    result = export_map(_labelled_geolocated(spark, tables_dir), new_run_dir(spark, "export_map"))
+    return result.features
+
+
+def write_geojson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import export_map
+    from postscape.session import new_run_dir
+    return export_map(_labelled_geolocated(spark, tables_dir), new_run_dir(spark, "write_geojson")).documents
+
+
+def topic_map_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import clean_posts, topic_map_summary
+    t = Tables(spark, tables_dir)
+    cleaned = clean_posts(t.raw_posts).posts
+    return topic_map_summary(cleaned, t.post_topics, t.gazetteer)

@@ -152,3 +152,154 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(posts AS BIGINT) AS posts
             THEN 100.0 * posts / (SELECT count(*) FROM raw_posts) ELSE 0.0 END AS pct_retained
 FROM counts
 """
+
+
+# ---- labelling -----------------------------------------------------------------
+
+def name_clusters(posts: DataFrame, top: DataFrame | None = None, model=None,
+                  n_keywords: int = 5, n_samples: int = 3, seed: int = 42) -> DataFrame:
+    """(cluster_label, cluster_title): a short title per cluster from keywords and samples.
+
+    ``model`` takes a pandas frame with cluster_label, keywords, samples and prompt
+    and returns raw titles; without one, titles come from the top keywords.
+    """
+    from postscape.operators.keywords import cluster_keywords, keyword_lists, sample_per_cluster
+    from postscape.operators.models import apply_model, keyword_titles
+    from postscape.operators.topics import clean_title
+    if top is None:
+        top = cluster_keywords(posts)[2]
+    kw = keyword_lists(top, posts, k=n_keywords).select("cluster_label", "keywords")
+    samples = (sample_per_cluster(posts, n_samples, seed).groupBy("cluster_label")
+               .agg(F.transform(F.array_sort(F.collect_list(F.struct("sample_no", "cleaned_text"))),
+                                lambda s: s["cleaned_text"]).alias("samples")))
+    requests = kw.join(samples, "cluster_label", "left")
+    if model is None:
+        titled = keyword_titles(requests)
+    else:
+        prompt = F.concat(
+            F.lit("Top keywords of a group of social media posts: "), F.array_join("keywords", ", "),
+            F.lit("\nSample posts:\n"), F.array_join(F.transform("samples", lambda s: F.concat(F.lit("- "), s)), "\n"),
+            F.lit("\nReply with only a 3 to 6 word name for the group, without final punctuation."))
+        titled = apply_model(requests.withColumn("prompt", prompt), model, "raw_title", keep=("cluster_label",))
+    return titled.select("cluster_label", clean_title(F.col("raw_title"), F.col("cluster_label")).alias("cluster_title"))
+
+
+def label_clusters(posts: DataFrame, title_model=None, k: int = 8) -> DataFrame:
+    """Every post with its cluster's keyword string and title.
+
+    ``posts`` has seq, ord, cluster_label and cleaned_text.
+    """
+    from postscape.functions.distributed import join_small
+    from postscape.operators.keywords import cluster_keywords
+    _, _, top, lists = cluster_keywords(posts, k)
+    titles = name_clusters(posts, top, title_model)
+    info = lists.select("cluster_label", "ctfidf_keywords").join(titles, "cluster_label", "left")
+    return join_small(posts, info, "cluster_label", "left")
+
+
+# ---- places and export ---------------------------------------------------------
+
+def report_coverage(located: DataFrame) -> dict:
+    """Log and return the one-row geocoding coverage."""
+    from postscape.operators.places import geo_coverage
+    row = geo_coverage(located).first().asDict()
+    log.info("geocoding coverage: %s", row)
+    return row
+
+
+SUMMARY_FIELDS = ["cluster_label", "cluster_title", "ctfidf_keywords", "total_posts", "geocoded_posts"]
+
+
+def _summary_element():
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField(c, T.LongType() if c.endswith("_posts") else T.StringType())
+                         for c in SUMMARY_FIELDS])
+
+
+SUMMARY_ELEMENT = _summary_element()
+
+FEATURE_PROPERTIES = ["id", "text", "created_at", "cluster_label", "cluster_title", "ctfidf_keywords", "location_name"]
+
+
+def _feature_properties_schema():
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField(p, T.StringType()) for p in FEATURE_PROPERTIES]
+                        + [T.StructField("umap_x", T.DoubleType()), T.StructField("umap_y", T.DoubleType())])
+
+
+FEATURE_PROPERTIES_SCHEMA = _feature_properties_schema()
+
+
+def write_summary(summary: DataFrame, path: str) -> str:
+    """Write the ranked cluster summary as one JSON array, largest cluster first."""
+    from postscape.sources.geojson import write_json_array
+    return write_json_array(summary, path, ["rank"], SUMMARY_FIELDS)
+
+
+@dataclass
+class ExportResult:
+    features: DataFrame
+    documents: DataFrame
+    summary: DataFrame
+    geojson_path: str
+    summary_path: str
+
+
+def map_features(posts: DataFrame) -> DataFrame:
+    """Feature rows for posts with both coordinates (contract columns plus ord)."""
+    from postscape.operators.export import point_features
+    from postscape.operators.places import only_geocoded
+    feats = point_features(only_geocoded(posts), FEATURE_PROPERTIES)
+    return feats.select("seq", "ord", "geometry_type", "coordinates",
+                        F.coalesce("id", F.lit("")).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
+                        F.coalesce("created_at", F.lit("")).alias("created_at"),
+                        "cluster_label", "cluster_title", "ctfidf_keywords", "location_name",
+                        "umap_x", "umap_y", "feature_json")
+
+
+def export_map(posts: DataFrame, out_dir: str) -> ExportResult:
+    """Write the GeoJSON features (in ord order) and the ranked cluster summary.
+
+    ``posts`` carries ord, id, text, created_at, cluster_label, cluster_title,
+    ctfidf_keywords, location_name, lat, lon and optional umap_x, umap_y.
+    """
+    from postscape.operators.export import cluster_summary
+    from postscape.sources.geojson import write_geojson
+    if "umap_x" not in posts.columns:
+        posts = posts.withColumn("umap_x", F.lit(None).cast("double")).withColumn("umap_y", F.lit(None).cast("double"))
+    posts = cut_lineage(posts)
+    feats = cut_lineage(map_features(posts))
+    geojson_path = f"{out_dir}/map.geojson"
+    documents = cut_lineage(write_geojson(feats, geojson_path))
+    summary = cut_lineage(cluster_summary(posts))
+    summary_path = write_summary(summary, f"{out_dir}/clusters.json")
+    written = documents.agg(F.sum("n_features")).first()[0] or 0
+    total = posts.count()
+    log.info("map export: %d features written, %d posts left off the map", written, total - written)
+    return ExportResult(feats.drop("ord"), documents.select("n_features", "n_posts"), summary, geojson_path, summary_path)
+
+
+def topic_map_summary(cleaned: DataFrame, topics: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per existing cluster: keywords, cleaned posts, mappable posts and the most named place.
+
+    Keyword scores are computed over the cleaned posts that carry a label.
+    """
+    from postscape.operators.export import rank_clusters
+    from postscape.operators.keywords import cluster_keywords
+    from postscape.operators.places import geolocate
+    from pyspark.sql import Window
+    posts = cleaned.select("seq", "cleaned_text").join(topics.select("seq", "ord", "cluster_label"), "seq")
+    posts = cut_lineage(posts)
+    lists = cluster_keywords(posts)[3].select("cluster_label", "ctfidf_keywords")
+    located = geolocate(posts, gazetteer)
+    has_point = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    sizes = located.groupBy("cluster_label").agg(F.count(F.lit(1)).alias("total_posts"),
+                                                 F.count_if(has_point).alias("geocoded_posts"))
+    places = (located.where(F.col("location_name").isNotNull())
+              .groupBy("cluster_label", "location_name").agg(F.count(F.lit(1)).alias("top_place_posts")))
+    w = Window.partitionBy("cluster_label").orderBy(F.desc("top_place_posts"), "location_name")
+    top_place = (places.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+                 .select("cluster_label", F.col("location_name").alias("top_place"), "top_place_posts"))
+    out = rank_clusters(sizes).join(lists, "cluster_label", "left").join(top_place, "cluster_label", "left")
+    return out.select("rank", "cluster_label", F.coalesce("ctfidf_keywords", F.lit("")).alias("ctfidf_keywords"),
+                      "total_posts", "geocoded_posts", "top_place", "top_place_posts")

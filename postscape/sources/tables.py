@@ -80,9 +80,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
+    """Read one Parquet table with its declared schema.
+
+    A table stored in fewer splits than there are task slots is spread round-robin
+    so that per-row text work still uses every core.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if spread_small and name == "raw_posts":
+        from postscape.functions.distributed import spread
+        df = spread(df)
+    return df
 
 
 class Tables:
