@@ -369,3 +369,44 @@ def topic_map_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cleaned = clean_posts(t.raw_posts).posts
     return topic_map_summary(cleaned, t.post_topics, t.gazetteer)
+
+
+# ---- vectors and language ------------------------------------------------------
+
+def l2_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.vectors import l2_normalize
+    return l2_normalize(Tables(spark, tables_dir).post_vectors)
+
+
+def attach_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.vectors import attach_by_key
+    from postscape.sources.stage_store import distinct_vectors
+    t = Tables(spark, tables_dir)
+    posts = t.post_topics.select("seq", "cluster_label")
+    return attach_by_key(attach_by_key(posts, distinct_vectors(t.post_vectors)), t.post_layout)
+
+
+def cosine_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.vectors import cosine_neighbors
+    return cosine_neighbors(Tables(spark, tables_dir).post_vectors)
+
+
+def cosine_neighbors_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.vectors import cosine_neighbors_approx
+    return cosine_neighbors_approx(Tables(spark, tables_dir).post_vectors)
+
+
+def semantic_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.vectors import semantic_order
+    return semantic_order(Tables(spark, tables_dir).post_vectors)
+
+
+def train_language_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.language import train_language_profiles
+    return train_language_profiles(Tables(spark, tables_dir).lang_samples)
+
+
+def detect_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.language import detect_language, train_language_profiles
+    t = Tables(spark, tables_dir)
+    return detect_language(t.raw_posts, train_language_profiles(t.lang_samples))
