@@ -37,12 +37,13 @@ def extract_places(posts: DataFrame, gazetteer: DataFrame, text_col: str = "clea
     """
     names = gazetteer_names(gazetteer)
     max_words = names.agg(F.max("n_words")).first()[0] or 0
-    words = F.split(F.col(text_col), " ")
-    arrays = [_grams(words, n) for n in range(1, max_words + 1)]
-    if not arrays:
+    if max_words == 0:
         return posts.sparkSession.createDataFrame([], "seq bigint, location_name string, word_pos int")
-    grams = posts.where(F.col(text_col).isNotNull() & (F.col(text_col) != "")).select(
-        "seq", F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias("g"))
+    # Split once into a column, so the n-gram lambdas read the array instead of re-splitting.
+    split = posts.where(F.col(text_col).isNotNull() & (F.col(text_col) != "")).select(
+        "seq", F.split(F.col(text_col), " ").alias("_words"))
+    arrays = [_grams(F.col("_words"), n) for n in range(1, max_words + 1)]
+    grams = split.select("seq", F.explode(F.concat(*arrays) if len(arrays) > 1 else arrays[0]).alias("g"))
     hits = join_small(grams.select("seq", "g.pos", "g.len", F.col("g.gram").alias("name")),
                       names.select("name"), "name")
     best = hits.groupBy("seq").agg(F.min_by(F.struct("name", "pos"), F.struct("pos", -F.col("len"))).alias("m"))
