@@ -410,3 +410,66 @@ def detect_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscape.operators.language import detect_language, train_language_profiles
     t = Tables(spark, tables_dir)
     return detect_language(t.raw_posts, train_language_profiles(t.lang_samples))
+
+
+# ---- embeddings and topics -----------------------------------------------------
+
+def _cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.plans.stages import clean_posts
+    return clean_posts(Tables(spark, tables_dir).raw_posts).posts
+
+
+def embed_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.embedding import embed_texts
+    return embed_texts(_cleaned_raw(spark, tables_dir).select("seq", "cleaned_text"))
+
+
+def embed_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embed every cleaned post, store the vectors keyed by seq and return them."""
+    from postscape.plans.topic_stages import embed_posts
+    from postscape.session import new_run_dir
+    from postscape.sources.stage_store import read_vectors, write_vectors
+    path = f"{new_run_dir(spark, 'embed_posts')}/vectors"
+    write_vectors(embed_posts(_cleaned_posts(spark, tables_dir)), path)
+    return read_vectors(spark, path).withColumn("dim", F.size("embedding").cast("int"))
+
+
+def assign_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.taxonomy import assign_topics
+    t = Tables(spark, tables_dir)
+    texts = C.add_cleaned_text(t.raw_posts).select("seq", "cleaned_text")
+    return assign_topics(t.topic_batches, texts)
+
+
+def _topic_labels(spark, tables_dir):
+    from postscape.operators.topics import distinct_labels
+    return distinct_labels(Tables(spark, tables_dir).post_topics).select(
+        F.col("cluster_label").alias("label"), "first_ord", "n_posts")
+
+
+def consolidate_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators import models as M
+    from postscape.operators.taxonomy import consolidate_labels, model_replies
+    labels = _topic_labels(spark, tables_dir)
+    mapping = consolidate_labels(labels, model_replies(M.shared_word_consolidator))
+    return labels.join(mapping, "label").select(F.col("label").alias("cluster_label"), "theme", "first_ord", "n_posts")
+
+
+def consolidate_in_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidate the labels of post_topics, answering each chunk with its stored reply."""
+    from postscape.operators.taxonomy import consolidate_in_chunks, recorded_replies
+    labels = _topic_labels(spark, tables_dir)
+    mapping = consolidate_in_chunks(labels, recorded_replies(Tables(spark, tables_dir).theme_replies))
+    return labels.join(mapping, "label").select(F.col("label").alias("cluster_label"), "theme", "first_ord", "n_posts")
+
+
+def cluster_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster the cleaned posts that have a stored vector, store the table and return it."""
+    from postscape.plans.topic_stages import cluster_posts
+    from postscape.session import new_run_dir
+    from postscape.sources.stage_store import read_stage, write_stage
+    cleaned = _cleaned_posts(spark, tables_dir)
+    result = cluster_posts(cleaned.select("seq", "cleaned_text"), Tables(spark, tables_dir).post_vectors)
+    path = f"{new_run_dir(spark, 'cluster_posts')}/clustered"
+    write_stage(result.posts, path)
+    return read_stage(spark, path)
