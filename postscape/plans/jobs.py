@@ -473,3 +473,23 @@ def cluster_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'cluster_posts')}/clustered"
     write_stage(result.posts, path)
     return read_stage(spark, path)
+
+
+# ---- layout --------------------------------------------------------------------
+
+def project_2d_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from postscape.operators.layout import project_2d
+    return project_2d(Tables(spark, tables_dir).post_vectors)
+
+
+def layout_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lay out every post with a vector, store the layout table and return it."""
+    from postscape.operators.layout import project_2d
+    from postscape.operators.vectors import attach_by_key
+    from postscape.session import new_run_dir
+    from postscape.sources.stage_store import distinct_vectors, read_stage, write_stage
+    vectors = Tables(spark, tables_dir).post_vectors
+    posts = distinct_vectors(vectors).select("seq")
+    path = f"{new_run_dir(spark, 'layout_posts')}/layout"
+    write_stage(attach_by_key(posts, project_2d(vectors)), path)
+    return read_stage(spark, path)
