@@ -493,3 +493,14 @@ def layout_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'layout_posts')}/layout"
     write_stage(attach_by_key(posts, project_2d(vectors)), path)
     return read_stage(spark, path)
+
+
+# ---- whole pipeline ------------------------------------------------------------
+
+def run_all_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run every stage from raw posts with the offline models; return the ranked summary."""
+    from postscape.plans.pipeline import run_pipeline
+    from postscape.session import new_run_dir
+    t = Tables(spark, tables_dir)
+    run = run_pipeline(spark, new_run_dir(spark, "pipeline"), t.raw_posts, t.gazetteer)
+    return run.table("summary")
