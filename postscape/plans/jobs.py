@@ -504,3 +504,10 @@ def run_all_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = run_pipeline(spark, new_run_dir(spark, "pipeline"), t.raw_posts, t.gazetteer)
     return run.table("summary")
+
+
+def labelled_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """post_topics with each cluster's keywords and title, computed once over the whole table."""
+    from postscape.plans.stages import label_clusters
+    posts = _topic_posts(spark, tables_dir).select("seq", "ord", "cluster_label", "cleaned_text")
+    return label_clusters(posts).select("seq", "ord", "cluster_label", "ctfidf_keywords", "cluster_title")

@@ -41,6 +41,24 @@ def conform_posts(df: DataFrame) -> DataFrame:
     return df
 
 
+def tag_failures(firsts: DataFrame, max_tags: int = 8, min_len: int = 20, langs=C.DEFAULT_LANGUAGES,
+                 unknown=C.UNKNOWN_LANGUAGES) -> DataFrame:
+    """Add ``cleaned_text`` and ``fail_step``: the number of the first filter a post fails, else null.
+
+    Steps 3 to 8: retweet, reply, hashtag spam, short raw text, language, short
+    cleaned text.
+    """
+    stripped = strip_ws("text")
+    cleaned = normalize_text("text")
+    fail = (F.when(is_retweet(stripped), 3)
+             .when(is_reply(stripped), 4)
+             .when(hashtag_count("text") > max_tags, 5)
+             .when(F.length(stripped) < min_len, 6)
+             .when(~C.language_ok("lang", langs, unknown), 7)
+             .when(F.length(F.col("cleaned_text")) < min_len, 8))
+    return firsts.withColumn("cleaned_text", cleaned).withColumn("fail_step", fail)
+
+
 @dataclass
 class CleanResult:
     posts: DataFrame
@@ -59,15 +77,7 @@ def clean_posts(raw: DataFrame, threshold: float = D.DEFAULT_THRESHOLD, max_tags
     posts = conform_posts(raw)
     columns = posts.columns
     firsts = C.dedup_exact(C.drop_blank(posts))
-    stripped = strip_ws("text")
-    cleaned = normalize_text("text")
-    fail = (F.when(is_retweet(stripped), 3)
-             .when(is_reply(stripped), 4)
-             .when(hashtag_count("text") > max_tags, 5)
-             .when(F.length(stripped) < min_len, 6)
-             .when(~C.language_ok("lang", langs, unknown), 7)
-             .when(F.length(cleaned) < min_len, 8))
-    tagged = cut_lineage(firsts.withColumn("cleaned_text", cleaned).withColumn("fail_step", fail))
+    tagged = cut_lineage(tag_failures(firsts, max_tags, min_len, langs, unknown))
     candidates = tagged.where(F.col("fail_step").isNull())
     near = D.dedup_near(candidates.select("seq", "cleaned_text"), threshold=threshold)
     kept = near.where("survives").select("seq")
