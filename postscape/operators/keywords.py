@@ -112,3 +112,49 @@ def sample_per_cluster(posts: DataFrame, n: int = 3, seed: int = 42,
     w = Window.partitionBy(label_col).orderBy(F.xxhash64(F.lit(seed), "seq"), "seq")
     return (posts.withColumn("sample_no", F.row_number().over(w)).where(F.col("sample_no") <= n)
             .select(label_col, F.col("sample_no").cast("int"), "seq", "cleaned_text"))
+
+
+def _keyword_sql_ctes() -> str:
+    """DuckDB CTEs ``toks`` (seq, pos, token) and ``labelled`` (tokens with label and ord)."""
+    from postscape.functions.text import ASCII_PUNCTUATION
+    from postscape.operators.sql_pieces import d_clean
+    stop = ", ".join(f"'{w}'" for w in STOPWORDS)
+    punct = "".join("\\" + c if c in "\\[]^-" else c for c in ASCII_PUNCTUATION).replace("'", "''")
+    return f"""
+src AS (SELECT seq, coalesce({d_clean('text')}, '') AS c FROM raw_posts WHERE text IS NOT NULL),
+pieces AS (SELECT seq, string_split(lower(c), ' ') AS ws FROM src),
+numbered AS (SELECT seq, unnest(range(0, len(ws))) AS pos, ws FROM pieces),
+trimmed AS (SELECT seq, CAST(pos AS INTEGER) AS pos,
+                   regexp_replace(ws[pos + 1], '^[{punct}]+|[{punct}]+$', '', 'g') AS token FROM numbered),
+toks AS (SELECT * FROM trimmed WHERE length(token) >= 3 AND token NOT IN ({stop})),
+topic_posts AS (SELECT t.seq, t.ord, t.cluster_label FROM post_topics t),
+labelled AS (SELECT p.cluster_label, p.ord, k.pos, k.token FROM topic_posts p JOIN toks k USING (seq)),
+counts AS (SELECT cluster_label, token AS term, count(*) AS n, min(ord) AS first_ord,
+                  CAST(arg_min(pos, ord * 1000000 + pos) AS INTEGER) AS first_pos
+           FROM labelled GROUP BY cluster_label, token),
+counted AS (SELECT *, sum(n) OVER (PARTITION BY cluster_label) AS total FROM counts),
+freq AS (SELECT term, count(*) AS k FROM counts GROUP BY term),
+classes AS (SELECT count(DISTINCT cluster_label) AS c FROM post_topics),
+scores AS (SELECT cluster_label, term, n * 1.0 / total * (ln(1 + classes.c * 1.0 / k) + 1) AS score,
+                  first_ord, first_pos
+           FROM counted JOIN freq USING (term), classes),
+ranked AS (SELECT cluster_label, CAST(row_number() OVER (PARTITION BY cluster_label
+                  ORDER BY score DESC, first_ord, first_pos) AS INTEGER) AS rank, term, score FROM scores)"""
+
+
+TOKENIZE_POSTS_SQL = f"WITH {_keyword_sql_ctes()}\nSELECT seq, pos, token FROM toks"
+
+CLASS_TERM_COUNTS_SQL = f"""WITH {_keyword_sql_ctes()}
+SELECT cluster_label, term, n, CAST(total AS BIGINT) AS total, first_ord, first_pos FROM counted"""
+
+TERM_CLASS_FREQUENCY_SQL = f"WITH {_keyword_sql_ctes()}\nSELECT term, k FROM freq"
+
+CTFIDF_SCORES_SQL = f"WITH {_keyword_sql_ctes()}\nSELECT cluster_label, term, score FROM scores"
+
+TOP_KEYWORDS_SQL = f"WITH {_keyword_sql_ctes()}\nSELECT cluster_label, rank, term, score FROM ranked WHERE rank <= 8"
+
+ATTACH_CLUSTER_INFO_SQL = f"""WITH {_keyword_sql_ctes()},
+lists AS (SELECT cluster_label, string_agg(term, ' | ' ORDER BY rank) AS kw FROM ranked WHERE rank <= 8
+          GROUP BY cluster_label)
+SELECT t.seq, t.cluster_label, coalesce(lists.kw, '') AS ctfidf_keywords
+FROM post_topics t LEFT JOIN lists USING (cluster_label)"""

@@ -100,3 +100,52 @@ def place_mentions_by_cluster(located: DataFrame, label_col: str = "cluster_labe
     return (per.join(totals, label_col)
             .select(label_col, "location_name", "n_posts", "geocoded",
                     (F.col("n_posts") / F.col("_named")).alias("share")))
+
+
+def _places_sql_ctes() -> str:
+    """DuckDB CTEs ``located`` (seq, cleaned_text, location_name, place_id, lat, lon) and helpers."""
+    from postscape.operators.sql_pieces import d_clean
+    return f"""
+src AS (SELECT seq, {d_clean('text')} AS cleaned_text FROM raw_posts WHERE text IS NOT NULL),
+w AS (SELECT seq, string_split(cleaned_text, ' ') AS ws FROM src WHERE cleaned_text <> ''),
+names AS (SELECT DISTINCT name, len(string_split(name, ' ')) AS k FROM gazetteer),
+ks AS (SELECT DISTINCT k FROM names),
+g AS (SELECT seq, k, unnest(range(0, greatest(len(ws) - k + 1, 0))) AS pos, ws FROM w CROSS JOIN ks),
+grams AS (SELECT seq, k, pos, array_to_string(ws[pos + 1:pos + k], ' ') AS gram FROM g),
+hits AS (SELECT grams.* FROM grams JOIN names ON grams.gram = names.name AND grams.k = names.k),
+mentions AS (SELECT seq, arg_min(gram, pos * 1000 - k) AS location_name,
+                    CAST(min(pos) AS INTEGER) AS word_pos FROM hits GROUP BY seq),
+resolved AS (SELECT name AS location_name, place_id, lat, lon FROM (
+               SELECT *, row_number() OVER (PARTITION BY name ORDER BY importance DESC, place_id) AS r
+               FROM gazetteer) WHERE r = 1),
+located AS (SELECT src.seq, src.cleaned_text, m.location_name, r.place_id, r.lat, r.lon
+            FROM src LEFT JOIN mentions m USING (seq) LEFT JOIN resolved r USING (location_name))"""
+
+
+EXTRACT_PLACES_SQL = f"WITH {_places_sql_ctes()}\nSELECT seq, location_name, word_pos FROM mentions"
+
+GEOCODE_PLACES_SQL = f"""WITH {_places_sql_ctes()}
+SELECT location_name, any_value(place_id) AS place_id, any_value(lat) AS lat, any_value(lon) AS lon,
+       count(*) AS n_posts
+FROM located WHERE location_name IS NOT NULL GROUP BY location_name"""
+
+GEOLOCATE_POSTS_SQL = f"WITH {_places_sql_ctes()}\nSELECT seq, cleaned_text, location_name, lat, lon FROM located"
+
+GEO_COVERAGE_SQL = f"""WITH {_places_sql_ctes()}
+SELECT count(*) AS total, count(location_name) AS with_place,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS geocoded,
+       count(DISTINCT location_name) AS distinct_places,
+       count(location_name) - count(DISTINCT location_name) AS lookups_saved,
+       count(*) - count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS off_map
+FROM located"""
+
+ONLY_GEOCODED_SQL = f"""WITH {_places_sql_ctes()}
+SELECT seq, location_name, lat, lon FROM located WHERE lat IS NOT NULL AND lon IS NOT NULL"""
+
+PLACE_MENTIONS_BY_CLUSTER_SQL = f"""WITH {_places_sql_ctes()},
+per AS (SELECT t.cluster_label, l.location_name, count(*) AS n_posts,
+               bool_or(l.lat IS NOT NULL AND l.lon IS NOT NULL) AS geocoded
+        FROM post_topics t JOIN located l USING (seq) WHERE l.location_name IS NOT NULL
+        GROUP BY t.cluster_label, l.location_name)
+SELECT cluster_label, location_name, n_posts, geocoded,
+       n_posts * 1.0 / sum(n_posts) OVER (PARTITION BY cluster_label) AS share FROM per"""

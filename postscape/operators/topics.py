@@ -154,3 +154,19 @@ def batch_prompts(batches: DataFrame, texts: DataFrame, known: DataFrame) -> Dat
     prompt = F.concat(F.lit("Label a batch of "), F.col("n_posts").cast("string"), F.lit(" social media posts.\n\nKnown labels:\n"),
                       labels_text, F.lit("\n\n" + PROMPT_RULES + "\n\nPosts:\n"), F.array_join("lines", "\n"))
     return out.select("batch_id", "n_posts", "posts", "known_labels", prompt.alias("prompt"))
+
+
+DISTINCT_LABELS_SQL = """
+SELECT cluster_label, min(ord) AS first_ord, count(*) AS n_posts FROM post_topics GROUP BY cluster_label
+"""
+
+DENSE_CLUSTER_IDS_SQL = """
+WITH firsts AS (SELECT cluster_label, min(ord) AS first_ord FROM post_topics GROUP BY cluster_label),
+ids AS (SELECT cluster_label, CAST(row_number() OVER (ORDER BY first_ord) - 1 AS INTEGER) AS cluster_id FROM firsts)
+SELECT t.seq, t.cluster_label, ids.cluster_id FROM post_topics t JOIN ids USING (cluster_label)
+"""
+
+ASSIGN_BATCHES_SQL = """
+WITH r AS (SELECT seq, row_number() OVER (ORDER BY ord) - 1 AS r FROM post_topics)
+SELECT seq, CAST(r // 15 AS BIGINT) AS batch_no, CAST(r % 15 AS INTEGER) AS slot FROM r
+"""

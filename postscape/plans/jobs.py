@@ -152,7 +152,7 @@ def attach_cluster_info_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscape.operators.keywords import attach_cluster_info
     lists = _keywords(spark, tables_dir)[3].select("cluster_label", "ctfidf_keywords")
     topics = Tables(spark, tables_dir).post_topics.select("seq", "cluster_label")
-    return attach_cluster_info(topics, lists)
+    return attach_cluster_info(topics, lists).select("seq", "cluster_label", "ctfidf_keywords")
 
 
 def sample_per_cluster_job(spark: SparkSession, tables_dir: str) -> DataFrame:
