@@ -75,11 +75,16 @@ def prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
 
 def representative_pairs(posts: DataFrame, text_col: str = "cleaned_text",
                          threshold: float = DEFAULT_THRESHOLD):
-    """Similar pairs among representatives, plus the tables needed to expand them."""
-    sets = _word_sets(posts, text_col)
+    """Similar pairs among representatives, plus the tables needed to expand them.
+
+    Word sets are computed once and stored, so the text is read a single time.
+    Returns (edges, reps, members, sets).
+    """
+    sets = cut_lineage(_word_sets(posts, text_col))
     reps, members = _representatives(sets)
+    reps, members = cut_lineage(reps), cut_lineage(members)
     edges = _verify(prefix_candidates(reps, threshold), reps, threshold)
-    return edges, reps, members
+    return edges, reps, members, sets
 
 
 def jaccard_pairs(posts: DataFrame, text_col: str = "cleaned_text",
@@ -90,7 +95,7 @@ def jaccard_pairs(posts: DataFrame, text_col: str = "cleaned_text",
     representative pairs expanded to their members; posts with identical word sets
     pair with each other at score 1.
     """
-    edges, _, members = representative_pairs(posts, text_col, threshold)
+    edges, _, members, _ = representative_pairs(posts, text_col, threshold)
     ma = members.select(F.col("seq").alias("x"), F.col("rep").alias("a"))
     mb = members.select(F.col("seq").alias("y"), F.col("rep").alias("b"))
     across = (edges.join(ma, "a").join(mb, "b")
@@ -135,7 +140,7 @@ def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     return by
 
 
-def _expand_to_members(posts: DataFrame, members: DataFrame, rep_dropped: DataFrame) -> DataFrame:
+def _expand_to_members(sets: DataFrame, members: DataFrame, rep_dropped: DataFrame) -> DataFrame:
     """Per post: survives and dropped_by, from the result over representatives.
 
     A later copy of a word set is dropped by its representative when that survives,
@@ -147,7 +152,7 @@ def _expand_to_members(posts: DataFrame, members: DataFrame, rep_dropped: DataFr
         ((F.col("seq") == F.col("rep")) & F.col("dropped_by").isNull()).alias("survives"),
         F.when(F.col("seq") == F.col("rep"), F.col("dropped_by"))
          .otherwise(F.coalesce(F.col("dropped_by"), F.col("rep"))).alias("dropped_by"))
-    alone = posts.select("seq").join(members, "seq", "left_anti").select(
+    alone = sets.where(F.col("n") == 0).select(
         "seq", F.lit(True).alias("survives"), F.lit(None).cast("bigint").alias("dropped_by"))
     return out.unionByName(alone)
 
@@ -155,10 +160,9 @@ def _expand_to_members(posts: DataFrame, members: DataFrame, rep_dropped: DataFr
 def dedup_near(posts: DataFrame, text_col: str = "cleaned_text",
                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Greedy near-duplicate removal in seq order: (seq, survives, dropped_by) per post."""
-    edges, _, members = representative_pairs(posts, text_col, threshold)
-    members = cut_lineage(members)
+    edges, _, members, sets = representative_pairs(posts, text_col, threshold)
     rep_dropped = greedy_survivors(edges)
-    return _expand_to_members(posts, members, rep_dropped)
+    return _expand_to_members(sets, members, rep_dropped)
 
 
 def _minhash_bands(reps: DataFrame, bands: int, rows: int) -> DataFrame:
@@ -181,9 +185,9 @@ def near_dedup_approx(posts: DataFrame, text_col: str = "cleaned_text",
     with the number of posts times ``bands``, never with bucket size squared. Edges
     are verified exactly before the greedy pass. Deterministic for a given input.
     """
-    sets = _word_sets(posts, text_col)
+    sets = cut_lineage(_word_sets(posts, text_col))
     reps, members = _representatives(sets)
-    reps = cut_lineage(reps)
+    reps, members = cut_lineage(reps), cut_lineage(members)
     buckets = _minhash_bands(reps, bands, rows)
     anchors = buckets.groupBy("band", "bucket").agg(F.min("seq").alias("a"))
     cands = (buckets.join(anchors, ["band", "bucket"])
@@ -191,8 +195,7 @@ def near_dedup_approx(posts: DataFrame, text_col: str = "cleaned_text",
              .select("a", F.col("seq").alias("b")).distinct())
     edges = _verify(cands, reps, threshold)
     rep_dropped = greedy_survivors(edges)
-    members = cut_lineage(members)
-    return _expand_to_members(posts, members, rep_dropped).select("seq", "survives")
+    return _expand_to_members(sets, members, rep_dropped).select("seq", "survives")
 
 
 def prefix_length(n: int, threshold: float = DEFAULT_THRESHOLD) -> int:

@@ -116,9 +116,10 @@ def store_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _topic_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """post_topics joined to raw_posts on seq, with cleaned_text ('' for null text)."""
+    from postscape.functions.distributed import cut_lineage
     t = Tables(spark, tables_dir)
     posts = t.post_topics.join(t.raw_posts, "seq", "left")
-    return posts.withColumn("cleaned_text", F.coalesce(C.normalize_text("text"), F.lit("")))
+    return cut_lineage(posts.withColumn("cleaned_text", F.coalesce(C.normalize_text("text"), F.lit(""))))
 
 
 def tokenize_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +180,9 @@ def label_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- places --------------------------------------------------------------------
 
 def _cleaned_raw(spark, tables_dir):
-    return C.add_cleaned_text(_raw_nonnull(spark, tables_dir))
+    """Posts with text and their cleaned_text, stored once for the jobs that read them twice."""
+    from postscape.functions.distributed import cut_lineage
+    return cut_lineage(C.add_cleaned_text(_raw_nonnull(spark, tables_dir)))
 
 
 def extract_places_job(spark: SparkSession, tables_dir: str) -> DataFrame:
