@@ -116,6 +116,8 @@ def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     the lowest surviving node that links to it.
     """
     all_edges = cut_lineage(edges.select("a", "b"))
+    if all_edges.isEmpty():
+        return edges.sparkSession.createDataFrame([], "seq bigint, dropped_by bigint")
     live = all_edges
     dropped = None
     for _ in range(max_rounds):
