@@ -56,6 +56,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     computed instead of computing it again; files in the shared checkpoint folder
     survive the loss of executors.
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        from postscape.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     out = df.checkpoint(eager=True)
     df.unpersist()
