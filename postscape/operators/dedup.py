@@ -57,19 +57,26 @@ def prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
     """Candidate pairs (a < b) sharing a token in their frequency-ordered prefixes.
 
     Prefix length ``n - ceil(t * n) + 1`` is exact for Jaccard >= t; sizes outside
-    ``[t * n, n / t]`` are pruned before verification.
+    ``[t * n, n / t]`` and pairs whose remaining tokens cannot reach the needed
+    overlap are pruned before verification.
     """
     tokens = reps.select("seq", "n", F.explode("words").alias("w"))
     freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
     ranked = tokens.join(freq, "w").withColumn(
         "r", F.row_number().over(Window.partitionBy("seq").orderBy("f", "w")))
     plen = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(1e-9)) + 1
-    prefix = ranked.where(F.col("r") <= plen).select("w", "seq", "n")
-    left = prefix.select("w", F.col("seq").alias("a"), F.col("n").alias("na"))
-    right = prefix.select("w", F.col("seq").alias("b"), F.col("n").alias("nb"))
+    prefix = ranked.where(F.col("r") <= plen).select("w", "seq", "n", "r")
+    left = prefix.select("w", F.col("seq").alias("a"), F.col("n").alias("na"), F.col("r").alias("ra"))
+    right = prefix.select("w", F.col("seq").alias("b"), F.col("n").alias("nb"), F.col("r").alias("rb"))
+    # Positional filter: shared tokens all sit at or after the first shared one in
+    # both orders, so the overlap is at most what remains after that position.
+    # Checking it on every shared token keeps each similar pair through its first.
+    needed = F.ceil(F.lit(threshold / (1.0 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9))
+    remaining = F.least(F.col("na") - F.col("ra") + 1, F.col("nb") - F.col("rb") + 1)
     cond = ((F.col("a") < F.col("b"))
             & (F.col("nb") >= F.lit(threshold) * F.col("na") - F.lit(1e-9))
-            & (F.col("na") >= F.lit(threshold) * F.col("nb") - F.lit(1e-9)))
+            & (F.col("na") >= F.lit(threshold) * F.col("nb") - F.lit(1e-9))
+            & (remaining >= needed))
     return left.join(right, "w").where(cond).select("a", "b").distinct()
 
 
