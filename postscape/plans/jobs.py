@@ -514,3 +514,10 @@ def labelled_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscape.plans.stages import label_clusters
     posts = _topic_posts(spark, tables_dir).select("seq", "ord", "cluster_label", "cleaned_text")
     return label_clusters(posts).select("seq", "ord", "cluster_label", "ctfidf_keywords", "cluster_title")
+
+
+def cluster_coherence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly each topic's posts sit around their centroid in vector space."""
+    from postscape.operators.vectors import cluster_coherence
+    t = Tables(spark, tables_dir)
+    return cluster_coherence(t.post_topics, t.post_vectors)
