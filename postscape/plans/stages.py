@@ -256,7 +256,7 @@ class ExportResult:
 
 
 def map_features(posts: DataFrame) -> DataFrame:
-    """Feature rows for posts with both coordinates (contract columns plus ord)."""
+    """Feature rows for posts with both coordinates (the exported columns plus ord)."""
     from postscape.operators.export import point_features
     from postscape.operators.places import only_geocoded
     feats = point_features(only_geocoded(posts), FEATURE_PROPERTIES)
