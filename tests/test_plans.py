@@ -21,3 +21,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_geolocation_broadcasts_only_the_small_name_table(spark, small_dir):
     plan = physical(jobs.extract_places_job(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan
+
+
+def test_top_k_per_label_is_limited_before_the_shuffle(spark, small_dir):
+    for job in (jobs.top_keywords_job, jobs.sample_per_cluster_job):
+        plan = physical(job(spark, small_dir))
+        assert "WindowGroupLimit" in plan and "Partial" in plan
