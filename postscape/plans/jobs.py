@@ -418,8 +418,10 @@ def detect_language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- embeddings and topics -----------------------------------------------------
 
 def _cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned post table, stored once for the stages that read it several times."""
+    from postscape.functions.distributed import cut_lineage
     from postscape.plans.stages import clean_posts
-    return clean_posts(Tables(spark, tables_dir).raw_posts).posts
+    return cut_lineage(clean_posts(Tables(spark, tables_dir).raw_posts).posts)
 
 
 def embed_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
