@@ -52,3 +52,17 @@ def test_geolocate_stream_equals_batch(spark, small_dir):
     cols = ["seq", "cleaned_text", "location_name", "lat", "lon"]
     assert sorted(tuple(r) for r in sink.result().select(cols).collect()) == sorted(
         tuple(r) for r in batch.select(cols).collect())
+
+
+def test_posts_out_of_order_fail_the_stream(spark, small_dir):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+    raw = Tables(spark, small_dir).raw_posts
+    top = raw.agg(F.max("seq")).first()[0] + 1
+    root = tempfile.mkdtemp(prefix="stream-order-")
+    land(raw, f"{root}/in/c0", top // 2, top, 1_700_000_000)
+    land(raw, f"{root}/in/c1", 0, top // 2, 1_700_000_001)
+    posts = spark.readStream.schema(RAW_POSTS).option("maxFilesPerTrigger", 1).parquet(f"{root}/in/c*")
+    query, _ = start_clean_stream(posts, f"{root}/out", f"{root}/ckpt")
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
