@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,23 +127,28 @@ def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     if all_edges.isEmpty():
         return edges.sparkSession.createDataFrame([], "seq bigint, dropped_by bigint")
     live = all_edges
-    dropped = None
+    parts = []
     for _ in range(max_rounds):
+        # Edges run from earlier to later nodes, so while any edge is left the
+        # earliest live node is free and the round drops something.
+        if live.isEmpty():
+            break
         targets = live.select(F.col("b").alias("a")).distinct()
         free = live.select("a").distinct().join(targets, "a", "left_anti")
-        newly = cut_lineage(live.join(free, "a", "left_semi").select(F.col("b").alias("seq")).distinct())
-        if newly.isEmpty():
-            break
-        dropped = newly if dropped is None else dropped.unionByName(newly)
+        newly = live.join(free, "a", "left_semi").select(F.col("b").alias("seq")).distinct()
+        newly.persist(StorageLevel.MEMORY_AND_DISK)
+        parts.append(newly)
         live = cut_lineage(
             live.join(newly.withColumnRenamed("seq", "a"), "a", "left_anti")
                 .join(newly.withColumnRenamed("seq", "b"), "b", "left_anti"))
     else:
         raise RuntimeError(f"greedy pass did not finish within {max_rounds} rounds")
-    if dropped is None:
-        spark = edges.sparkSession
-        return spark.createDataFrame([], "seq bigint, dropped_by bigint")
+    dropped = parts[0]
+    for part in parts[1:]:
+        dropped = dropped.unionByName(part)
     dropped = cut_lineage(dropped)
+    for part in parts:
+        part.unpersist()
     by = (all_edges.join(dropped.withColumnRenamed("seq", "a"), "a", "left_anti")
           .join(dropped.withColumnRenamed("seq", "b"), "b", "left_semi")
           .groupBy(F.col("b").alias("seq")).agg(F.min("a").alias("dropped_by")))
