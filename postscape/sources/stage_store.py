@@ -18,11 +18,16 @@ _CSV_OPTIONS = {
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
     "nullValue": "",
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+# An empty string is written as a quoted "" so that it reads back apart from a null,
+# which is written as nothing.
+_CSV_WRITE = {**_CSV_OPTIONS, "emptyValue": '""'}
+# On reading, a quoted "" becomes this mark (a value no post consists of) and then "".
+_EMPTY_MARK = "\u0000"
+_CSV_READ = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARK}
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
@@ -31,7 +36,7 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.options(**_CSV_OPTIONS).csv(path)
+        writer.options(**_CSV_WRITE).csv(path)
     else:
         raise ValueError(f"unsupported stage format: {fmt}")
     return path
@@ -46,7 +51,9 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if fmt == "csv":
         if schema is None:
             raise ValueError("a CSV stage table needs its declared schema")
-        return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+        df = spark.read.schema(schema).options(**_CSV_READ).csv(path)
+        return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                           if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
     raise ValueError(f"unsupported stage format: {fmt}")
 
 
