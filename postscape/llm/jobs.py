@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscape.llm.decontaminate import find_contamination
+from postscape.llm.language_id import identify_languages, train_languages
 from postscape.llm.packing import pack_documents
 from postscape.llm.secret_scan import BASE_RULES, scan_history, spans_text
+from postscape.llm.similarity_join import near_duplicate_classes
 from postscape.llm.url_filter import SiteRule, judge_urls
 from postscape.llm.warc import read_archives, write_archives
 from postscape.session import new_run_dir
@@ -64,3 +66,17 @@ def scan_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decontaminate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of every document's words that come from benchmark items."""
     return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("items")
+
+
+def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is never learned from."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "fold", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3)
+    model = train_languages(documents.where("fold <> 1"))
+    held_out = F.coalesce(F.col("fold") == 1, F.lit(False)).alias("held_out")
+    return identify_languages(documents.select("doc_id", "text", held_out), model).drop("text")
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_duplicate_classes(table(spark, tables_dir, "documents")).drop("text_key")
