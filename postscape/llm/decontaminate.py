@@ -109,8 +109,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Returns one row per row of ``documents`` (doc_id, text): doc_id, n_words, n_hit
     (words inside any window occurrence), n_items, items (their ids as sorted strings),
-    items_sha256 (of the ids joined with commas) and contaminated: at least one hit word,
-    and hit words are at least ``min_percent`` of all. Null and empty texts have no words
+    items_sha256 (of the ids joined with commas), text_key (a hash of the text) and
+    contaminated: some words are hit, and at least ``min_percent`` of all. Null and empty texts have no words
     and are clean; repeated rows each get their own result; an empty benchmark finds
     nothing; items without an id still mark words but are not listed; other columns
     of the inputs are ignored.
@@ -132,4 +132,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
                     ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"),
-                    items.alias("items")))
+                    items.alias("items"), "text_key"))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
+    """The documents that ``find_contamination`` calls clean, with all their columns."""
+    bad = (find_contamination(documents, benchmark, window, min_percent).where("contaminated")
+           .select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    return documents.join(bad, same, "left_anti")

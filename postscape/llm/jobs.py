@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscape.llm.ann_search import search_nearest
 from postscape.llm.decontaminate import find_contamination
 from postscape.llm.language_id import identify_languages, train_languages
 from postscape.llm.packing import pack_documents
+from postscape.llm.quality import judge_quality, train_quality
 from postscape.llm.secret_scan import BASE_RULES, scan_history, spans_text
 from postscape.llm.similarity_join import near_duplicate_classes
 from postscape.llm.url_filter import SiteRule, judge_urls
@@ -65,7 +67,8 @@ def scan_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decontaminate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of every document's words that come from benchmark items."""
-    return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop("items")
+    return find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")).drop(
+        "items", "text_key")
 
 
 def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,3 +83,16 @@ def identify_languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicate_classes(table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def judge_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of junk and of toxic language for every document, and whether to keep it."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_quality(documents, table(spark, tables_dir, "labels"))
+    return judge_quality(documents, model).drop("text")
+
+
+def search_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return search_nearest(vectors, vectors.where("vec_id % 20 = 0"))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from postscape.llm.decontaminate import find_contamination
+from postscape.llm.decontaminate import drop_contaminated, find_contamination, window_occurrences
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -37,7 +37,7 @@ def brute_force(docs, items, size=13):
 def result(spark, docs, items, **options):
     d = spark.createDataFrame(docs, "doc_id long, text string")
     b = spark.createDataFrame(items, "item_id long, text string")
-    return sorted((tuple(r) for r in find_contamination(d, b, **options).drop("items").collect()), key=repr)
+    return sorted((tuple(r) for r in find_contamination(d, b, **options).drop("items", "text_key").collect()), key=repr)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -63,7 +63,6 @@ def test_blocks_of_windows_give_the_same_result(spark):
     items = [(i, " ".join(f"t{i}x{j}" for j in range(15))) for i in range(6)]
     docs = [(i, f"start {items[i % 6][1]} end") for i in range(12)]
     assert result(spark, docs, items) == brute_force(docs, items)
-    from postscape.llm.decontaminate import window_occurrences
     d = spark.createDataFrame(docs, "doc_id long, text string")
     b = spark.createDataFrame(items, "item_id long, text string")
     assert window_occurrences(d, b, block_windows=5).count() == window_occurrences(d, b).count() == 12 * 3
@@ -79,3 +78,11 @@ def test_main_path_runs_no_python(spark, small_dir):
     plan = find_contamination(docs, spark.read.parquet(f"{small_dir}/benchmark.parquet"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "Arrow" not in text and "Cartesian" not in text
+
+
+def test_dropping_leaves_clean_documents_whole(spark):
+    item = " ".join(f"w{i}" for i in range(13))
+    docs = spark.createDataFrame([(1, item, "x"), (1, "clean", "y"), (None, item, "z"), (None, None, "n")],
+                                 "doc_id long, text string, n_hit string")
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns and sorted(r["n_hit"] for r in kept.collect()) == ["n", "y"]
