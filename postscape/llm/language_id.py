@@ -93,7 +93,7 @@ class Lattice:
         """Sum path weights from the seeds along all pieces, nearest targets first."""
         total = np.zeros((self.size, weight.shape[1]))
         total[seeds] = 1.0
-        order = np.lexsort((target, depth))
+        order = np.argsort(depth * self.size + target)
         cuts = np.flatnonzero(np.diff(depth[order], prepend=-1))
         for i, j in zip(cuts, [*cuts[1:], len(order)]):
             step = order[i:j]

@@ -111,7 +111,8 @@ class _Sample:
         weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
         first = np.concatenate([[0], np.cumsum(self.sizes)])
         rng = np.random.default_rng(0)
-        for _ in range(max(8, -(-steps * batch // len(self.sizes)))):
+        batches = -(-len(self.sizes) // batch)
+        for _ in range(max(8, -(-steps // batches))):
             order = rng.permutation(len(self.sizes))
             for i in range(0, len(order), batch):
                 docs = order[i:i + batch]
