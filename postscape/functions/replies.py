@@ -1,127 +1,35 @@
-"""Parsers for language-model replies, run as Arrow-batched pandas UDFs.
-
-Replies must be read as strict JSON, with a repeated key keeping its last value;
-Spark's JSON readers accept trailing text or single quotes, so these small
-helpers use Python's ``json`` module on each reply. They see one reply at a time
-and are applied to reply tables that hold one row per batch of posts.
-"""
+"""Strict JSON for model replies; everything after it is Spark's variant functions."""
 
 from __future__ import annotations
 
 import json
-import re
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-ASSIGNMENT_RESULT = T.StructType([
-    T.StructField("tier", T.IntegerType()),
-    T.StructField("slots", T.ArrayType(T.LongType())),
-    T.StructField("names", T.ArrayType(T.StringType())),
-])
-
-LABEL_MAP_RESULT = T.StructType([
-    T.StructField("labels", T.ArrayType(T.StringType())),
-    T.StructField("themes", T.ArrayType(T.StringType())),
-])
-
-_BRACKETS = re.compile(r"\[.*\]", re.DOTALL)
-_BRACES = re.compile(r"\{.*\}", re.DOTALL)
-_LOOSE_PAIR = re.compile(r'"id"\s*:\s*(\d+).*?"cluster"\s*:\s*"([^"]+)"')
-_INT64 = (-(1 << 63), (1 << 63) - 1)
-
-
-def _as_slot(value):
-    if isinstance(value, bool) or value is None:
-        return None
-    try:
-        slot = int(value)
-    except (ValueError, TypeError, OverflowError):
-        return None
-    return slot if _INT64[0] <= slot <= _INT64[1] else None
+from pyspark.sql.types import StringType
 
 
-def _as_name(value):
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return value.strip()
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        return str(value).strip()
-    return json.dumps(value, ensure_ascii=False).strip()
-
-
-def _pairs(data) -> dict:
-    found = {}
-    if not isinstance(data, list):
-        return found
-    for item in data:
-        if isinstance(item, dict) and "id" in item and "cluster" in item:
-            slot, name = _as_slot(item["id"]), _as_name(item["cluster"])
-            if slot is not None and name is not None:
-                found[slot] = name
-    return found
+def _canonical(text: str | None) -> str | None:
+    def refuse(constant: str):
+        raise ValueError(constant)
 
-
-def _loads(text: str):
     try:
-        return json.loads(text)
+        return None if text is None else json.dumps(json.loads(text, parse_constant=refuse), ensure_ascii=False)
     except (ValueError, RecursionError):
         return None
 
 
-def parse_assignment_reply(reply) -> tuple[int | None, dict]:
-    """(tier, {slot: name}) for one reply; (None, {}) when no tier yields a pair."""
-    text = (reply or "").strip()
-    found = _pairs(_loads(text))
-    if found:
-        return 1, found
-    m = _BRACKETS.search(text)
-    if m:
-        found = _pairs(_loads(m.group(0)))
-        if found:
-            return 2, found
-    found = {}
-    for m in _LOOSE_PAIR.finditer(text):
-        slot = _as_slot(m.group(1))
-        if slot is not None:
-            found[slot] = m.group(2).strip()
-    if found:
-        return 3, found
-    return None, {}
-
-
-def parse_label_map_reply(reply) -> dict:
-    """{label: theme} of one consolidation reply; string values only."""
-    if reply is None:
-        return {}
-    try:
-        data = json.loads(reply)
-    except (ValueError, RecursionError):
-        m = _BRACES.search(reply)
-        data = _loads(m.group(0)) if m else None
-    if not isinstance(data, dict):
-        return {}
-    return {k: v for k, v in data.items() if isinstance(k, str) and isinstance(v, str)}
-
+@F.pandas_udf(StringType())
+def strict_json(texts: pd.Series) -> pd.Series:
+    """Each text as canonical JSON, or null when it is not JSON as a whole.
 
-@F.pandas_udf(ASSIGNMENT_RESULT)
-def assignment_reply_udf(replies: pd.Series) -> pd.DataFrame:
-    tiers, slots, names = [], [], []
-    for reply in replies:
-        tier, found = parse_assignment_reply(None if pd.isna(reply) else reply)
-        tiers.append(tier)
-        slots.append(list(found.keys()))
-        names.append(list(found.values()))
-    return pd.DataFrame({"tier": pd.array(tiers, dtype="Int32"), "slots": slots, "names": names})
+    Spark's own readers let trailing text and single quotes pass. A repeated key keeps
+    its last value.
+    """
+    return texts.map(_canonical)
 
 
-@F.pandas_udf(LABEL_MAP_RESULT)
-def label_map_reply_udf(replies: pd.Series) -> pd.DataFrame:
-    labels, themes = [], []
-    for reply in replies:
-        found = parse_label_map_reply(None if pd.isna(reply) else reply)
-        labels.append(list(found.keys()))
-        themes.append(list(found.values()))
-    return pd.DataFrame({"labels": labels, "themes": themes})
+def outermost(text: Column, opening: str, closing: str) -> Column:
+    """The part from the first ``opening`` to the last ``closing`` character, or an empty string."""
+    return F.regexp_extract(text, rf"(?s)\{opening}.*\{closing}", 0)

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 FUNNEL_STEPS = [
     "load", "drop_blank", "dedup_exact", "drop_retweets", "drop_replies",
-    "drop_hashtag_spam", "drop_short", "keep_languages", "drop_short_cleaned", "dedup_near",
+    "drop_hashtag_spam", "drop_short", "keep_languages", "drop_short", "dedup_near",
 ]
 
 
@@ -155,7 +155,7 @@ counts AS (
   UNION ALL SELECT 5, 'drop_hashtag_spam', (SELECT count(*) FROM tagged WHERE fail_step IS NULL OR fail_step > 5)
   UNION ALL SELECT 6, 'drop_short', (SELECT count(*) FROM tagged WHERE fail_step IS NULL OR fail_step > 6)
   UNION ALL SELECT 7, 'keep_languages', (SELECT count(*) FROM tagged WHERE fail_step IS NULL OR fail_step > 7)
-  UNION ALL SELECT 8, 'drop_short_cleaned', (SELECT count(*) FROM tagged WHERE fail_step IS NULL)
+  UNION ALL SELECT 8, 'drop_short', (SELECT count(*) FROM tagged WHERE fail_step IS NULL)
   UNION ALL SELECT 9, 'dedup_near', (SELECT count(*) FROM survivors))
 SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(posts AS BIGINT) AS posts,
        CASE WHEN (SELECT count(*) FROM raw_posts) > 0

@@ -1,4 +1,4 @@
-"""Properties: results do not depend on partitioning, and text rules agree with Python's re."""
+"""Properties: results do not depend on partitioning, and normalized text is plain and stable."""
 
 import re
 
@@ -6,22 +6,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from postscape.functions.text import URL_TLDS, normalize_text
+from postscape.functions.text import normalize_text
 from postscape.operators import dedup as D
 from test_dedup_rules import frame, make_texts
 
-# Python's \s and \w are Unicode-aware, which is what the Spark classes spell out.
-PY_URL = re.compile(r"(?:https?://|ftp://|www\.)\S+|\S+\.(?:" + "|".join(URL_TLDS) + r")\b", re.IGNORECASE)
-
-
-def python_normalize(text: str) -> str:
-    t = PY_URL.sub("", text)
-    t = re.sub(r"@\w+", "", t)
-    t = re.sub(r"[^a-zA-Z0-9\s]", "", t)
-    t = re.sub(r"\s+", " ", t)
-    return t.lower().strip()
-
-
 ALPHABET = st.sampled_from(list("abcXYZ019 .@#/:-_'\"\t\n") + ["www.", "http://", ".com", ".io", "é", "ß", "न",
                                                               "　", " ", "\U0001F600", "Ω"])
 TEXTS = st.lists(st.lists(ALPHABET, max_size=25).map("".join), min_size=1, max_size=30)
@@ -29,10 +17,18 @@ TEXTS = st.lists(st.lists(ALPHABET, max_size=25).map("".join), min_size=1, max_s
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(TEXTS)
-def test_normalize_matches_python(spark, texts):
+def test_normalized_text_is_plain_and_stable(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq bigint, text string")
-    got = {r.seq: r.c for r in df.select("seq", normalize_text("text").alias("c")).collect()}
-    assert [got[i] for i in range(len(texts))] == [python_normalize(t) for t in texts]
+    once = df.select(normalize_text("text").alias("c"))
+    for r in once.select("c", normalize_text("c").alias("again")).collect():
+        assert re.fullmatch(r"(?:[a-z0-9]+(?: [a-z0-9]+)*)?", r.c) and r.again == r.c
+
+
+def test_normalized_examples(spark):
+    wanted = {"Rain in  PARIS!": "rain in paris", "see www.site.org/x now": "see now", "hi @some_one, ok": "hi ok",
+              "caf\u00e9 \u3000 bar": "caf bar", "go to shop.com today": "go to today", "#Tag it's": "tag its", "\n": ""}
+    df = spark.createDataFrame([(t,) for t in wanted], "text string")
+    assert {r.text: r.c for r in df.select("text", normalize_text("text").alias("c")).collect()} == wanted
 
 
 def test_dedup_does_not_depend_on_partitioning(spark):

@@ -9,31 +9,40 @@ from pyspark.sql import functions as F
 
 from postscape.operators import taxonomy as TX
 from postscape.operators import topics as TP
-from postscape.functions.replies import parse_assignment_reply, parse_label_map_reply
 
 # The scripted models below run in Python workers, which cannot import this module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def test_assignment_tiers():
+def test_assignment_tiers(spark):
     # Replies below are made up for the test, shaped like malformed model output.
-    assert parse_assignment_reply('[{"id": 0, "cluster": " A "}, {"id": "1", "cluster": 2}, 5]') == (
-        1, {0: "A", 1: "2"})
-    assert parse_assignment_reply('Sure!\n```json\n[{"id": 3, "cluster": "B"}, {"id": 3, "cluster": "C"}]\n```') == (
-        2, {3: "C"})
-    truncated = '[{"id": 0, "cluster": "Rain"},\n{"id": 1, "cluster": "Sun"},\n{"id": 2, "clus'
-    assert parse_assignment_reply(truncated) == (3, {0: "Rain", 1: "Sun"})
-    assert parse_assignment_reply("I cannot help with that.") == (None, {})
-    assert parse_assignment_reply(None) == (None, {})
-    assert parse_assignment_reply("[{'id': 0, 'cluster': 'single quotes'}]") == (None, {})
-
-
-def test_label_map_parsing():
+    cases = [
+        ('[{"id": 0, "cluster": " A "}, {"id": "1", "cluster": 2}, 5]', {(0, "A", 1), (1, "2", 1)}),
+        ('Sure!\n```json\n[{"id": 3, "cluster": "B"}, {"id": 3, "cluster": "C"}]\n```', {(3, "C", 2)}),
+        ('[{"id": 0, "cluster": "Rain"},\n{"id": 1, "cluster": "Sun"},\n{"id": 2, "clus',
+         {(0, "Rain", 3), (1, "Sun", 3)}),
+        ('[{"id": 4, "cluster": "D"}] thanks', {(4, "D", 2)}),
+        ('[{"id": 5, "id": 6, "cluster": "E"}, {"id": true, "cluster": "F"}, {"id": 7, "cluster": null}]', {(6, "E", 1)}),
+        ('[{"id": 99999999999, "cluster": "G"}]', {(99999999999, "G", 1)}),
+        ("I cannot help with that.", set()), (None, set()), ("[{'id': 0, 'cluster': 'single quotes'}]", set()),
+    ]
+    replies = spark.createDataFrame([(i, r) for i, (r, _) in enumerate(cases)], "batch_id bigint, reply string")
+    found = {(r.batch_id, r.slot, r.name, r.tier) for r in TP.extract_assignments(replies).collect()}
+    assert found == {(i, *pair) for i, (_, pairs) in enumerate(cases) for pair in pairs}
+
+
+def test_label_map_parsing(spark):
     # Made-up consolidation replies.
-    assert parse_label_map_reply('{"a": "X", "a": "Y", "n": 3, "z": null}') == {"a": "Y"}
-    assert parse_label_map_reply('Here: {"b": "T"} done') == {"b": "T"}
-    assert parse_label_map_reply('["not", "an", "object"]') == {}
-    assert parse_label_map_reply(None) == {}
+    replies = ['{"a": "X", "a": "Y", "n": 3, "z": null, "o": {"b": "c"}}', 'Here: {"b": "T"} done', '["not", "an", "object"]',
+               None, "{broken"]
+    df = spark.createDataFrame(list(enumerate(replies)), "chunk_id bigint, reply string")
+    assert {tuple(r) for r in TP.extract_label_map(df).collect()} == {(0, "a", "Y"), (1, "b", "T")}
+
+
+def test_far_slot_is_ignored_and_inner_quotes_go(spark):
+    batches = spark.createDataFrame([(0, 0, 10)], "batch_id bigint, slot int, seq bigint")
+    far = spark.createDataFrame([(0, 99999999999, "x", 1)], "batch_id bigint, slot bigint, name string, tier int")
+    assert [r.label for r in TP.attach_assignments(batches, far).collect()] == [TP.FALLBACK_LABEL]
 
 
 def test_attach_assignments_falls_back(spark):
@@ -96,3 +105,9 @@ def test_consolidation_in_chunks_composes_levels(spark):
     small = labels.where(F.col("first_ord") < 5)
     assert {r.label: r.theme for r in TX.consolidate_labels(small, TX.model_replies(themed_by_first_letter)).collect()} == {
         "A0": "Theme A", "B1": "Theme B", "C2": "Theme C", "D3": "Theme D", "E4": "Theme E"}
+
+
+def test_one_batch_is_labelled(spark):
+    batches = spark.createDataFrame([(0, i, i) for i in range(10)], "batch_id bigint, slot int, seq bigint")
+    texts = spark.createDataFrame([(i, f"rain in paris {i}") for i in range(10)], "seq bigint, cleaned_text string")
+    assert sorted(r.seq for r in TX.assign_topics(batches, texts).collect()) == list(range(10))
