@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscape.functions.distributed import gapless_rank, join_small
-from postscape.functions.replies import outermost, strict_json
+from postscape.functions.replies import read_named_slots, read_text_members
 from postscape.functions.text import PUNCT_CLASS, WS, strip_ws, title_case_runs
 from postscape.operators.dedup import greedy_survivors
 
@@ -32,20 +32,6 @@ def clean_title(raw, label) -> F.Column:
     return F.when(F.coalesce(t, F.lit("")) == "", label).otherwise(t)
 
 
-# An id and a cluster name on one line, as truncated replies still have them.
-LOOSE_PAIR = r'"id"\s*:\s*(\d+)[^\n]*?"cluster"\s*:\s*"([^"]+)"'
-
-
-PAIRS = "array<struct<tier:int,slot:bigint,name:string>>"
-
-
-def _pairs(found, tier: int, slot, name) -> F.Column:
-    """(tier, slot, name) of every element of ``found``; a null array has none."""
-    pairs = F.transform(found, lambda e: F.struct(F.lit(tier).alias("tier"), slot(e).try_cast("bigint").alias("slot"),
-                                                  strip_ws(name(e)).alias("name")))
-    return F.coalesce(pairs, F.array().cast(PAIRS))
-
-
 def extract_assignments(replies: DataFrame) -> DataFrame:
     """(batch_id, slot, name, tier) from raw replies.
 
@@ -53,19 +39,8 @@ def extract_assignments(replies: DataFrame) -> DataFrame:
     picks single pairs out of broken text. The first tier with a pair counts, and the last
     name of a repeated slot.
     """
-    text = replies.select("batch_id", strip_ws(F.coalesce("reply", F.lit(""))).alias("text"))
-    read = text.select("batch_id", "text", strict_json("text").alias("whole"),
-                       strict_json(outermost(F.col("text"), "[", "]")).alias("inner"))
-    tiers = [_pairs(F.try_variant_get(F.try_parse_json(document), "$", "array<variant>"), tier,
-                    lambda e: F.try_variant_get(e, "$.id", "string"), lambda e: F.try_variant_get(e, "$.cluster", "string"))
-             for tier, document in ((1, F.col("whole")), (2, F.col("inner")))]
-    tiers.append(_pairs(F.regexp_extract_all("text", F.lit(LOOSE_PAIR), 0), 3,
-                        lambda m: F.regexp_extract(m, LOOSE_PAIR, 1), lambda m: F.regexp_extract(m, LOOSE_PAIR, 2)))
-    rows = (read.select("batch_id", F.posexplode(F.concat(*tiers)).alias("pos", "p"))
-            .where("p.slot IS NOT NULL AND p.name IS NOT NULL"))
-    named = rows.groupBy("batch_id", "p.tier", "p.slot").agg(F.max_by("p.name", "pos").alias("name"))
-    first = F.min("tier").over(Window.partitionBy("batch_id"))
-    return named.withColumn("first", first).where("tier = first").select("batch_id", "slot", "name", "tier")
+    return (replies.select("batch_id", F.explode(read_named_slots("reply")).alias("p"))
+            .select("batch_id", "p.slot", "p.name", "p.tier"))
 
 
 def attach_assignments(batches: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -108,12 +83,7 @@ def merge_similar_labels(labels: DataFrame, min_shared: int = 2) -> DataFrame:
 
 def extract_label_map(replies: DataFrame) -> DataFrame:
     """(chunk_id, label, theme) from raw consolidation replies."""
-    read = replies.select("chunk_id", strict_json("reply").alias("whole"),
-                          strict_json(outermost(F.col("reply"), "{", "}")).alias("inner"))
-    members = F.try_variant_get(F.try_parse_json(F.coalesce("whole", "inner")), "$", "map<string,variant>")
-    texts = F.map_filter(members, lambda _, v: F.schema_of_variant(v) == "STRING")
-    return (read.select("chunk_id", F.explode(texts).alias("label", "value"))
-            .select("chunk_id", "label", F.try_variant_get("value", "$", "string").alias("theme")))
+    return replies.select("chunk_id", F.explode(read_text_members("reply")).alias("label", "theme"))
 
 
 def combined_label_map(label_map: DataFrame) -> DataFrame:
