@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -28,7 +27,8 @@ UNKNOWN = "und"
 WORD_START = "▁"
 # Longer runs without white space are scored in parts of this many characters.
 MAX_WORD = 32
-WORDS_PER_PASS = 20_000
+SENTENCE_MARKS = ".,;:!?"
+WORDS_PER_PASS = 10_000
 FLUSH_WORDS = 300_000
 # What a character outside the vocabulary costs in every language; never learned, since
 # a piece that fits any character would draw probability from all others.
@@ -45,61 +45,90 @@ class LanguageModel:
 
 
 def text_words(text: str) -> list[str]:
-    """Lower-cased runs without white space, long ones in parts."""
-    words = text.lower().split()
+    """Lower-cased runs without white space and sentence marks, long ones in parts."""
+    text = text.lower()
+    for mark in SENTENCE_MARKS:
+        text = text.replace(mark, " ")
+    words = text.split()
     if max(map(len, words), default=0) <= MAX_WORD:
         return words
     return [w[i:i + MAX_WORD] for w in words for i in range(0, len(w), MAX_WORD)]
 
 
-class Lattice:
-    """Every piece at every place of a list of words, for sums over all segmentations."""
+class Vocabulary:
+    """The pieces of a vocabulary file by the hash of their characters; built once a process."""
 
-    _automata: dict[str, tuple[ahocorasick.Automaton, int]] = {}
+    SEED, FACTOR = 0xCBF29CE484222325, 0x9E3779B97F4A7C15
+    _loaded: dict[str, Vocabulary] = {}
 
     @classmethod
-    def vocabulary(cls, file: str) -> tuple[ahocorasick.Automaton, int]:
-        """The automaton over all pieces of a vocabulary file, and their number; built once a process."""
-        if file not in cls._automata:
+    def load(cls, file: str) -> Vocabulary:
+        if file not in cls._loaded:
             from sentencepiece import SentencePieceProcessor
             model = SentencePieceProcessor(model_file=file)
-            pieces = sorted({model.id_to_piece(i).lower() for i in range(model.get_piece_size())
-                             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))})
-            automaton = ahocorasick.Automaton()
-            for i, piece in enumerate(pieces):
-                automaton.add_word(piece, (i, len(piece)))
-            automaton.make_automaton()
-            cls._automata[file] = automaton, len(pieces)
-        return cls._automata[file]
+            cls._loaded[file] = cls({model.id_to_piece(i).lower() for i in range(model.get_piece_size())
+                                     if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))})
+        return cls._loaded[file]
+
+    def __init__(self, pieces: set[str]):
+        pieces = [p for p in pieces if len(p) <= MAX_WORD + 1]
+        self.longest = max(map(len, pieces))
+        self.keys = np.sort(np.array([self._key(p) for p in pieces], dtype=np.uint64))
+        # Most stretches of text are no piece; their first 20 bits tell so at once.
+        self.possible = np.zeros(1 << 20, dtype=bool)
+        self.possible[self.keys >> np.uint64(44)] = True
+
+    def _key(self, piece: str) -> int:
+        key = self.SEED
+        for character in piece:
+            key = (key ^ ord(character)) * self.FACTOR % 2**64
+        return key
+
+    def find(self, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(size, starts, piece numbers) of all pieces in the code points of a text, by size."""
+        key = np.full(len(text), self.SEED, dtype=np.uint64)
+        for size in range(1, min(self.longest, len(text)) + 1):
+            key = (key[:len(text) - size + 1] ^ text[size - 1:]) * np.uint64(self.FACTOR)
+            start = np.flatnonzero(self.possible[key >> np.uint64(44)])
+            piece = np.minimum(np.searchsorted(self.keys, key[start]), len(self.keys) - 1)
+            found = self.keys[piece] == key[start]
+            yield size, start[found], piece[found]
+
+
+class Lattice:
+    """Every piece at every place of a list of words, for sums over all segmentations."""
 
     def __init__(self, words: list[str], vocabulary_file: str):
-        automaton, n_pieces = self.vocabulary(vocabulary_file)
-        text = "\n".join(WORD_START + w for w in words)
+        vocabulary = Vocabulary.load(vocabulary_file)
+        text = "\n".join(WORD_START + w for w in words).encode("utf-32-le", "surrogatepass")
+        text = np.frombuffer(text, dtype=np.uint32).astype(np.uint64)
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
         self.first = np.cumsum(sizes + 1) - sizes - 1
         self.last = self.first + sizes
-        found = [(end + 1, piece, size) for end, (piece, size) in automaton.iter(text)]
-        found = np.array(found, dtype=np.int64).reshape(-1, 3)
         # Any single character may also be an unknown piece, so every word has a segmentation.
-        ends = np.repeat(self.first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()) + 1
-        self.end = np.concatenate([found[:, 0], ends])
-        self.piece = np.concatenate([found[:, 1], np.full(len(ends), n_pieces)])
-        self.start = self.end - np.concatenate([found[:, 2], np.ones(len(ends), np.int64)])
-        self.word = np.searchsorted(self.first, self.start, side="right") - 1
+        anywhere = np.flatnonzero(text != ord("\n"))
+        found = [(0, anywhere, np.full(len(anywhere), len(vocabulary.keys))), *vocabulary.find(text)]
+        self.kind = np.repeat([size for size, _, _ in found], [len(start) for _, start, _ in found])
+        self.start = np.concatenate([start for _, start, _ in found])
+        self.piece = np.concatenate([piece for _, _, piece in found])
+        self.end = self.start + np.maximum(self.kind, 1)
+        self.word = np.repeat(np.arange(len(words)), sizes + 1)[self.start]
         self.size = len(text) + 1
 
     def _sweep(self, weight: np.ndarray, source: np.ndarray, target: np.ndarray, depth: np.ndarray,
                seeds: np.ndarray) -> np.ndarray:
-        """Sum path weights from the seeds along all pieces, nearest targets first."""
+        """Sum path weights from the seeds along all pieces, nearest targets first.
+
+        Pieces of one kind and depth all have different targets, so they are added at once.
+        """
         total = np.zeros((self.size, weight.shape[1]))
         total[seeds] = 1.0
-        order = np.argsort(depth * self.size + target)
-        cuts = np.flatnonzero(np.diff(depth[order], prepend=-1))
+        step = (depth * (MAX_WORD + 2) + self.kind).astype(np.uint16)
+        order = np.argsort(step, kind="stable")
+        weight, source, target = weight[order], source[order], target[order]
+        cuts = np.flatnonzero(np.diff(step[order].astype(np.int64), prepend=-1))
         for i, j in zip(cuts, [*cuts[1:], len(order)]):
-            step = order[i:j]
-            into = target[step]
-            groups = np.flatnonzero(np.diff(into, prepend=-1))
-            total[into[groups]] += np.add.reduceat(total[source[step]] * weight[step], groups, axis=0)
+            total[target[i:j]] += total[source[i:j]] * weight[i:j]
         return total
 
     def forward(self, weight: np.ndarray) -> np.ndarray:
@@ -111,10 +140,10 @@ class Lattice:
 
 def score_words(words: list[str], model: LanguageModel) -> np.ndarray:
     """Log probability of each word in each language, summed over all segmentations."""
-    out = [np.zeros((0, len(model.languages)))]
+    out, weights = [np.zeros((0, len(model.languages)))], np.ascontiguousarray(model.pieces.T)
     for i in range(0, len(words), WORDS_PER_PASS):
         lattice = Lattice(words[i:i + WORDS_PER_PASS], model.vocabulary_file)
-        out.append(np.log(lattice.forward(model.pieces.T[lattice.piece])[lattice.last]))
+        out.append(np.log(lattice.forward(weights[lattice.piece])[lattice.last]))
     return np.concatenate(out)
 
 
@@ -172,7 +201,7 @@ def train_languages(documents: DataFrame, vocabulary_file: str | None = None, ro
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counts = cut_lineage(word_counts(documents))
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
-    n_pieces = Lattice.vocabulary(vocabulary_file)[1] + 1
+    n_pieces = len(Vocabulary.load(vocabulary_file).keys) + 1
     pieces = np.full((len(languages), n_pieces), 1.0 / n_pieces)
     pieces[:, -1] = UNKNOWN_CHARACTER
     for _ in range(rounds if languages else 0):
