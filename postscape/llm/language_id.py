@@ -71,9 +71,11 @@ class Vocabulary:
         return cls._loaded[file]
 
     def __init__(self, pieces: set[str]):
-        pieces = [p for p in pieces if len(p) <= MAX_WORD + 1]
+        pieces = sorted(p for p in pieces if len(p) <= MAX_WORD + 1)
         self.longest = max(map(len, pieces))
-        self.keys = np.sort(np.array([self._key(p) for p in pieces], dtype=np.uint64))
+        keys = np.array([self._key(p) for p in pieces], dtype=np.uint64)
+        self.number = np.argsort(keys)
+        self.keys = keys[self.number]
         # Most stretches of text are no piece; their first 20 bits tell so at once.
         self.possible = np.zeros(1 << 20, dtype=bool)
         self.possible[self.keys >> np.uint64(44)] = True
@@ -92,7 +94,7 @@ class Vocabulary:
             start = np.flatnonzero(self.possible[key >> np.uint64(44)])
             piece = np.minimum(np.searchsorted(self.keys, key[start]), len(self.keys) - 1)
             found = self.keys[piece] == key[start]
-            yield size, start[found], piece[found]
+            yield size, start[found], self.number[piece[found]]
 
 
 class Lattice:
