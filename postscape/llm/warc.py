@@ -8,16 +8,21 @@ that Spark commits, so a lost executor leaves no half-written archive behind.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postscape.functions.distributed import cut_lineage
+
 CRLF = "\r\n"
 RECORD_END = CRLF * 2
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 32 << 20
+# Most repeated payloads whose digest and original are sent to every task; more are joined by a shuffle.
+BROADCAST_ORIGINALS = 100_000
 RECORD = ("record_id string, page_id long, url string, record_type string, payload_digest string, "
           "refers_to_record string, stored_bytes long, payload string")
 
@@ -43,31 +48,32 @@ def _safe(url: Column) -> Column:
 
 
 def resolve_revisits(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame:
-    """One row per page row with its digest and, for revisits, the original it refers to.
+    """All records to write: page_id, url, digest, payload_bytes, payload, original and record ids.
 
-    Rows that are equal in every column are numbered by ``copy``, so one of them can
-    be the response and the others revisit it.
+    Only headers are grouped by digest. ``original`` (page_id, url) is null for payloads
+    that occur once. Of repeated payloads the original's row has the payload, the others
+    null. Of rows that are equal in every column, one can be the original.
     """
     payload = F.coalesce("html", F.lit(""))
-    rows = (pages.select("page_id", "url", payload.alias("payload"))
-            .groupBy("page_id", "url", "payload").agg(F.count(F.lit(1)).alias("copies"))
-            .withColumn("digest", F.sha1(F.encode("payload", "UTF-8")))
-            .withColumn("payload_bytes", F.octet_length("payload").cast("long")))
-    headers = pages.select("page_id", "url", F.sha1(F.encode(payload, "UTF-8")).alias("digest"),
-                           F.octet_length(payload).alias("size"))
-    originals = (headers.where(F.col("size") >= min_revisit_bytes)
-                 .groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"),
-                                        F.count(F.lit(1)).alias("n"))
-                 .where("n > 1").drop("n"))
-    one = F.lit(1).cast("long")
-    numbered = (rows.join(originals, "digest", "left")
-                .withColumn("copy", F.explode(F.sequence(one, F.col("copies")))))
-    is_original = F.struct("page_id", "url").eqNullSafe(F.col("original")) & (F.col("copy") == 1)
-    return (numbered
-            .withColumn("revisit", F.col("original").isNotNull() & ~is_original)
+    rows = pages.select("page_id", "url", F.sha1(F.encode(payload, "UTF-8")).alias("digest"),
+                        F.octet_length(payload).cast("long").alias("payload_bytes"), payload.alias("payload"))
+    headers = cut_lineage(rows.drop("payload").where(F.col("payload_bytes") >= min_revisit_bytes))
+    repeated = cut_lineage(headers.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"),
+                                                         F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    if repeated.count() <= BROADCAST_ORIGINALS:
+        repeated = F.broadcast(repeated)
+    is_original = F.struct("page_id", "url").eqNullSafe(F.col("original"))
+    stored = rows.join(repeated, "digest", "left").where(F.col("original").isNull() | is_original)
+    single = stored.where("original IS NULL").withColumn("copy", F.monotonically_increasing_id() + 2)
+    originals = stored.where("original IS NOT NULL").dropDuplicates(["digest"]).withColumn("copy", F.lit(1))
+    others = (headers.join(repeated, "digest").groupBy("page_id", "url", "digest", "payload_bytes", "original")
+              .agg(F.count(F.lit(1)).alias("copies"))
+              .withColumn("first", F.when(is_original, 2).otherwise(1)).where("first <= copies")
+              .withColumn("copy", F.explode(F.sequence("first", "copies"))).drop("first", "copies"))
+    return (single.unionByName(originals).unionByName(others, allowMissingColumns=True)
             .withColumn("record_id", _record_id(F.col("page_id"), F.col("url"), F.col("digest"), F.col("copy")))
             .withColumn("original_id", _record_id(F.col("original.page_id"), F.col("original.url"),
-                                                  F.col("digest"), one)))
+                                                  F.col("digest"), F.lit(1).cast("long"))))
 
 
 def write_archives(pages: DataFrame, out_dir: str, min_revisit_bytes: int = 1000,
@@ -80,10 +86,10 @@ def write_archives(pages: DataFrame, out_dir: str, min_revisit_bytes: int = 1000
     """
     mean = pages.select(F.avg(F.octet_length("html"))).first()[0] or 1.0
     records = resolve_revisits(pages, min_revisit_bytes)
-    revisit = F.col("revisit")
+    revisit = F.col("payload").isNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
                     F.col("payload_bytes").cast("string"), F.lit(RECORD_END))
-    body = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("payload")))
+    body = F.concat(http, F.coalesce("payload", F.lit("")))
     head = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
         _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
@@ -119,7 +125,9 @@ def _parse_files(with_payload: bool):
         for batch in batches:
             for data in batch["content"]:
                 rows = [(h["WARC-Record-ID"], int(h["Page-ID"]) if "Page-ID" in h else None,
-                         h.get("WARC-Target-URI"), h["WARC-Type"], h["WARC-Payload-Digest"].removeprefix("sha1:"),
+                         h.get("WARC-Target-URI"), h["WARC-Type"],
+                         hashlib.sha1(payload).hexdigest() if h["WARC-Type"] == "response"
+                         else h["WARC-Payload-Digest"].removeprefix("sha1:"),
                          h.get("WARC-Refers-To"), len(payload), payload.decode("utf-8") if with_payload else None)
                         for h, payload in parse_archive(bytes(data))]
                 frame = pd.DataFrame(rows, columns=[f.split()[0] for f in RECORD.split(", ")])
@@ -131,10 +139,11 @@ def read_archives(spark: SparkSession, archive_dir: str, with_payload: bool = Fa
     """Read a folder of archives: one row per record, revisits joined to their originals.
 
     Columns: page_id, url, record_type, payload_digest, payload_bytes and refers_to (the
-    page_id of the response a revisit stands for); ``payload`` is null unless asked for.
+    page_id of the response a revisit stands for); ``payload`` is null unless asked for. The
+    digest of a response is taken from the payload as read.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archive_dir)
-    records = files.select("content").mapInPandas(_parse_files(with_payload), RECORD)
+    records = cut_lineage(files.select("content").mapInPandas(_parse_files(with_payload), RECORD))
     referred = records.where(F.col("refers_to_record").isNotNull()).select(
         F.col("refers_to_record").alias("record_id")).distinct()
     originals = (records.where("record_type = 'response'").join(referred, "record_id", "left_semi")
