@@ -13,74 +13,69 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscape.functions.distributed import cut_lineage
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 22
 RANK_BITS = 40
 
 
 class WordTokens:
-    """Token ids of words between spaces and line breaks, remembered up to ``limit`` words.
+    """Token ids of words between spaces and line breaks; the first ``limit`` words are remembered.
 
-    The tokenizer splits at white space before it merges, so a text's ids are those of
-    its words in order. Words past the limit are forgotten after the chunk that has them.
+    The tokenizer lower-cases, and splits at white space and between letters and marks
+    before it merges, so a text's ids are those of its words in order, and marks at the
+    end of a word are words of their own. Later words are tokenized anew in every chunk
+    that has them.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 800_000):
+    def __init__(self, tokenizer_file: str, limit: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.limit, self.new = limit, []
+        self.limit = limit
         self.at: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def _place(self, word: str) -> int:
-        place = self.at.get(word)
-        if place is None:
-            place = self.at[word] = len(self.starts) - 1 + len(self.new)
-            self.new.append(word)
-        return place
-
-    def _learn(self) -> None:
-        coded = self.tokenizer.encode_batch_fast(self.new, add_special_tokens=False)
-        ids = [np.array(c.ids, dtype=np.uint32) for c in coded]
-        self.ids = np.concatenate([self.ids, *ids])
-        ends = self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)
-        self.starts = np.concatenate([self.starts, ends])
-        self.new = []
-
-    def _forget(self) -> None:
-        if len(self.at) > self.limit:
-            self.at = {w: i for w, i in self.at.items() if i < self.limit}
-            self.starts = self.starts[:self.limit + 1]
-            self.ids = self.ids[:self.starts[-1]]
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The place of each of these different words; new ones are tokenized in one call."""
+        known = self.at.get
+        places = np.fromiter((known(w, -1) for w in words), np.int64, len(words))
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new, first = [words[i] for i in missing], len(self.at)
+            ids = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ends = self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
+            self.starts = np.concatenate([self.starts, ends])
+            places[missing] = np.arange(first, first + len(new))
+            self.at.update(zip(new[:self.limit - first], range(first, self.limit)))
+        return places
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        places, sizes = [], []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            known = list(map(self.at.get, words))
-            if None in known:
-                known = [self._place(w) if k is None else k for k, w in zip(known, words)]
-            places.append(np.array(known, dtype=np.int64))
-            sizes.append(len(words))
-        if self.new:
-            self._learn()
-        out = []
-        for p in places:
-            first, n = self.starts[p], self.starts[p + 1] - self.starts[p]
-            shift = first - (np.cumsum(n) - n)
-            out.append(self.ids[np.repeat(shift, n) + np.arange(n.sum())])
-        self._forget()
-        return out
+        lower = pc.ascii_lower(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "))
+        words = pc.split_pattern(pc.replace_substring_regex(lower, "([a-z])([.,;:!?]) ", r"\1 \2 "), " ")
+        coded = words.flatten().dictionary_encode()
+        place = self._places(coded.dictionary.to_pylist())
+        first, size = self.starts[place], self.starts[place + 1] - self.starts[place]
+        word = coded.indices.to_numpy()
+        n = size[word]
+        ends = np.cumsum(n)
+        ids = self.ids[np.repeat(first[word] - ends + n, n) + np.arange(n.sum())]
+        self.starts = self.starts[:len(self.at) + 1]
+        self.ids = self.ids[:self.starts[-1]]
+        last_word = np.cumsum(pc.list_value_length(words).to_numpy())
+        return np.split(ids, ends[last_word[:-1] - 1])
 
 
 _WORDS: dict[str, WordTokens] = {}

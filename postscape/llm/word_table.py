@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import xxhash
@@ -37,24 +38,20 @@ class WordTable:
 
     def look_up(self, texts_words: list[list[str]]) -> np.ndarray:
         """The rows of all words of all texts, one after another."""
-        if len(self.at) > self.limit:
-            self.at = {w: i for w, i in self.at.items() if i < self.limit}
-            self.rows = self.rows[:self.limit]
-        places, new = [], []
+        known, new = self.at.get, {}
+        places = []
         for words in texts_words:
-            known = list(map(self.at.get, words))
-            if None in known:
-                for i, word in enumerate(words):
-                    if known[i] is None:
-                        place = self.at.get(word)
-                        if place is None:
-                            place = self.at[word] = len(self.rows) + len(new)
-                            new.append(word)
-                        known[i] = place
-            places.append(np.array(known, dtype=np.int64))
+            found = list(map(known, words))
+            if None in found:
+                first = len(self.at)
+                found = [new.setdefault(w, first + len(new)) if i is None else i for w, i in zip(words, found)]
+            places.append(np.array(found, dtype=np.int64))
         if new:
-            self.rows = np.concatenate([self.rows, self.compute(new)])
-        return self.rows[np.concatenate(places)] if places else self.rows[:0]
+            self.rows = np.concatenate([self.rows, self.compute(list(new))])
+        out = self.rows[np.concatenate(places)] if places else self.rows[:0]
+        self.at.update(islice(new.items(), self.limit - len(self.at)))
+        self.rows = self.rows[:len(self.at)]
+        return out
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
