@@ -102,23 +102,31 @@ class _Sample:
         good = np.bincount(self.bucket[known[self.doc] == 0], minlength=BUCKETS)
         return (bad >= least) & (bad >= precision * (bad + good))
 
+    def significant(self, target: np.ndarray, least: int = 3, deviations: float = 3.0) -> np.ndarray:
+        """Buckets whose share of bad documents is further from the mean than chance explains."""
+        n, mean = np.bincount(self.bucket, minlength=BUCKETS), target.mean()
+        bad = np.bincount(self.bucket, target[self.doc], minlength=BUCKETS)
+        return (n >= least) & (np.abs(bad - n * mean) >= deviations * np.sqrt(n * mean * (1 - mean)))
+
     def train(self, target: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.3,
               penalty: float = 1e-6) -> np.ndarray:
         """Logistic regression with a step size per weight; the last weight is the bias.
 
-        Takes at least ``steps`` steps, so that small samples are learned as well as large ones.
+        Only significant buckets get weights, as the many rare words would be learned by heart. Takes at least ``steps`` steps, so that small samples are learned as well as large ones.
         """
         weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
-        first = np.concatenate([[0], np.cumsum(self.sizes)])
+        chosen = self.significant(target)[self.bucket]
+        buckets, sizes = self.bucket[chosen], np.bincount(self.doc[chosen], minlength=len(self.sizes))
+        first = np.concatenate([[0], np.cumsum(sizes)])
         rng = np.random.default_rng(0)
         batches = -(-len(self.sizes) // batch)
         for _ in range(max(8, -(-steps // batches))):
             order = rng.permutation(len(self.sizes))
             for i in range(0, len(order), batch):
                 docs = order[i:i + batch]
-                n = self.sizes[docs]
+                n = sizes[docs]
                 at = np.repeat(first[docs] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                bucket, row = self.bucket[at], np.repeat(np.arange(len(docs)), n)
+                bucket, row = buckets[at], np.repeat(np.arange(len(docs)), n)
                 score = np.bincount(row, weights[bucket], minlength=len(docs)) + weights[-1]
                 error = 1.0 / (1.0 + np.exp(-np.clip(score, -50, 50))) - target[docs]
                 step = np.bincount(bucket, error[row], minlength=BUCKETS + 1)
