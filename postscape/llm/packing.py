@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from postscape.functions.distributed import cut_lineage
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CHUNK_CHARS = 1 << 22
+CHUNK_BYTES = 1 << 20
+WORDS_PER_CALL = 10_000
 RANK_BITS = 40
 
 
@@ -38,7 +39,7 @@ class WordTokens:
     that has them.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 300_000):
+    def __init__(self, tokenizer_file: str, limit: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -53,7 +54,8 @@ class WordTokens:
         missing = np.flatnonzero(places < 0)
         if len(missing):
             new, first = [words[i] for i in missing], len(self.at)
-            ids = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            ids = [c.ids for i in range(0, len(new), WORDS_PER_CALL) for c in
+                   self.tokenizer.encode_batch_fast(new[i:i + WORDS_PER_CALL], add_special_tokens=False)]
             ends = self.starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)])
             self.starts = np.concatenate([self.starts, ends])
@@ -61,9 +63,9 @@ class WordTokens:
             self.at.update(zip(new[:self.limit - first], range(first, self.limit)))
         return places
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
-        lower = pc.ascii_lower(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "))
+        lower = pc.ascii_lower(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "))
         words = pc.split_pattern(pc.replace_substring_regex(lower, "([a-z])([.,;:!?]) ", r"\1 \2 "), " ")
         coded = words.flatten().dictionary_encode()
         place = self._places(coded.dictionary.to_pylist())
@@ -81,16 +83,13 @@ class WordTokens:
 _WORDS: dict[str, WordTokens] = {}
 
 
-def _chunks(texts: list[str]) -> Iterator[list[str]]:
-    chunk, size = [], 0
-    for t in texts:
-        chunk.append(t)
-        size += len(t)
-        if size >= CHUNK_CHARS:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in order, in slices of about CHUNK_BYTES."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for first, end in zip(edges, edges[1:]):
+        if end > first:
+            yield texts.slice(first, end - first)
 
 
 def _cut(tokenizer_file: str, capacity: int, end_id: int):
@@ -100,7 +99,7 @@ def _cut(tokenizer_file: str, capacity: int, end_id: int):
         _WORDS[tokenizer_file] = words
         for batch in batches:
             rows, doc = [], 0
-            for texts in _chunks([t or "" for t in batch.column(1).to_pylist()]):
+            for texts in _chunks(batch.column(1).fill_null("")):
                 for ids in words.encode(texts):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for i, start in enumerate(range(0, len(ids), capacity)):

@@ -112,7 +112,8 @@ class _Sample:
               penalty: float = 1e-6) -> np.ndarray:
         """Logistic regression with a step size per weight; the last weight is the bias.
 
-        Only significant buckets get weights, as the many rare words would be learned by heart. Takes at least ``steps`` steps, so that small samples are learned as well as large ones.
+        Only significant buckets get weights, as the many rare words would be learned by heart.
+        Takes at least ``steps`` steps, so that small samples are learned as well as large ones.
         """
         weights, squares = np.zeros(BUCKETS + 1), np.full(BUCKETS + 1, 1e-4)
         chosen = self.significant(target)[self.bucket]

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -51,10 +52,11 @@ def test_odd_rows_and_long_texts(spark):
 
 
 def test_words_give_the_tokenizers_ids_with_a_small_memory():
-    texts = ["It's  a\n\ntest,\ttest. 　 Ünïcödé é ́x", "don't 12 345 !?! ΣΑΣ <|endoftext|> ok", "", " ", "a b a b"]
+    texts = ["It's  a\n\ntest,\ttest. 　 Ünïcödé é ́x", "don't 12 345 !?! ΣΑΣ <|endoftext|> ok", "", " ", "a b a b",
+             "It's. Don't, x.. A. É. a.b. İX. end."]
     tokenizer, words = Tokenizer.from_file(FILE), WordTokens(FILE, limit=3)
     for _ in range(3):
-        assert [list(i) for i in words.encode(texts)] == \
+        assert [list(i) for i in words.encode(pa.array(texts))] == \
             [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
