@@ -1,9 +1,10 @@
 """Approximate nearest neighbours from balanced posting lists.
 
 Vectors are grouped in lists around centroids. The centroids come from a k-means that
-splits every part that is still too large, so lists are of similar size. A vector near a
-border is stored in several lists. A query finds its nearest centroids through an
-in-memory graph and searches only lists whose distance is within a ratio of the nearest.
+splits every part that is still too large, so lists are of similar size. Neighbouring lists
+form a region, which is stored and searched together; a vector near a border is stored in
+several. How many regions a query searches is measured: a sample of queries is compared with
+every vector, and the search is made wide enough to find their true neighbours again.
 Nearness is the largest inner product: vectors get one more coordinate that makes them
 equally long, after which the nearest by distance is the largest by product.
 
@@ -26,17 +27,19 @@ from postscape.functions.distributed import cut_lineage
 FIT_VECTORS = 50_000
 MAX_LISTS = 4096
 LIST_VECTORS = 256
-# Vectors or queries of one list that one task compares at once; larger lists are dealt out.
+REGION_LISTS = 16
+# Queries compared with every vector to measure how wide the search has to be.
+MEASURED_QUERIES = 500
+# Vectors or queries of one region that one task compares at once; larger regions are dealt out.
 PART_ROWS = 8192
 BATCH = 1024
 
 
 @dataclass(frozen=True)
-class CentroidGraph:
-    """Centroids with links to near and to random others; ``length`` is that of the longest vector."""
+class Centroids:
+    """Centroids in an order that keeps near ones together; ``length`` is that of the longest vector."""
 
-    centroids: np.ndarray
-    links: np.ndarray
+    points: np.ndarray
     length: float
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
@@ -49,33 +52,15 @@ class CentroidGraph:
         scale = self.length / np.linalg.norm(queries, axis=1, keepdims=True)
         return np.hstack([queries * scale, np.zeros((len(queries), 1))])
 
-    def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search of the graph: up to ``width`` near centroids and their distances."""
-        n, total = len(points), len(self.centroids)
-        width = min(width, total)
-        entry = np.linspace(0, total - 1, min(total, max(width, 16))).astype(np.int64)
-        seen = np.zeros((n, total), dtype=bool)
-        seen[:, entry] = True
-        ids = np.tile(entry, (n, 1))
-        away = np.linalg.norm(points[:, None] - self.centroids[entry][None], axis=2)
-        opened = np.zeros(ids.shape, dtype=bool)
-        rows = np.arange(n)
-        while True:
-            order = np.argsort(away, axis=1, kind="stable")[:, :width]
-            ids, away, opened = (np.take_along_axis(x, order, axis=1) for x in (ids, away, opened))
-            waiting = ~opened & np.isfinite(away)
-            active = waiting.any(axis=1)
-            if not active.any():
-                return ids, away
-            pick = waiting.argmax(axis=1)
-            opened[rows[active], pick[active]] = True
-            near = self.links[ids[rows, pick]]
-            fresh = ~np.take_along_axis(seen, near, axis=1) & active[:, None]
-            np.put_along_axis(seen, near, True, axis=1)
-            far = np.linalg.norm(points[:, None] - self.centroids[near], axis=2)
-            ids = np.hstack([ids, near])
-            away = np.hstack([away, np.where(fresh, far, np.inf)])
-            opened = np.hstack([opened, np.zeros(near.shape, dtype=bool)])
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Distance of each point to every centroid."""
+        square = (points**2).sum(axis=1)[:, None] - 2 * points @ self.points.T + (self.points**2).sum(axis=1)
+        return np.sqrt(np.maximum(square, 0.0))
+
+    def nearest_regions(self, queries: np.ndarray) -> np.ndarray:
+        """All regions for each query, the one with the nearest centroid first."""
+        starts = np.arange(0, len(self.points), REGION_LISTS)
+        return np.argsort(np.minimum.reduceat(self.distances(self.aimed(queries)), starts, axis=1), axis=1, kind="stable")
 
 
 def _split(points: np.ndarray, rng: np.random.Generator, ways: int) -> np.ndarray:
@@ -91,7 +76,10 @@ def _split(points: np.ndarray, rng: np.random.Generator, ways: int) -> np.ndarra
 
 
 def balanced_centroids(points: np.ndarray, n_lists: int, seed: int = 0) -> np.ndarray:
-    """Split parts until each has at most its share of the points; the mean of every part."""
+    """Split parts until each has at most its share of the points; the mean of every part.
+
+    Parts of one split follow each other, so centroids near in the result are near in space.
+    """
     rng = np.random.default_rng(seed)
     share, todo, means = max(1.0, len(points) / n_lists), [points], []
     while todo:
@@ -105,36 +93,44 @@ def balanced_centroids(points: np.ndarray, n_lists: int, seed: int = 0) -> np.nd
     return np.array(means)
 
 
-def build_graph(sample: np.ndarray, length: float, n_lists: int, near: int = 16, random: int = 8) -> CentroidGraph:
-    """Fit centroids and link each to its nearest others and to some random ones."""
-    graph = CentroidGraph(sample, np.zeros((0, 0), np.int64), length)
-    centroids = balanced_centroids(graph.lifted(sample), n_lists)
-    norms, links = (centroids**2).sum(axis=1), []
-    near = min(near, len(centroids))
-    for i in range(0, len(centroids), BATCH):
-        away = norms[None] - 2 * centroids[i:i + BATCH] @ centroids.T
-        links.append(np.argpartition(away, near - 1, axis=1)[:, :near])
-    far = np.random.default_rng(1).integers(0, len(centroids), (len(centroids), random))
-    return CentroidGraph(centroids, np.hstack([np.vstack(links), far]), length)
+def fit_centroids(sample: np.ndarray, length: float, n_lists: int) -> Centroids:
+    return Centroids(balanced_centroids(Centroids(sample, length).lifted(sample), n_lists), length)
+
+
+def _stored_regions(centroids, copies: int, ratio: float):
+    """The regions of each vector: those of its nearest lists within ``ratio`` of the nearest one's distance."""
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index: Centroids = centroids.value
+        for batch in batches:
+            for i in range(0, len(batch), BATCH):
+                part = batch.iloc[i:i + BATCH]
+                away = index.distances(index.lifted(np.stack(part["vector"]).astype(np.float64)))
+                near = np.argpartition(away, min(copies, away.shape[1]) - 1, axis=1)[:, :copies]
+                away = np.take_along_axis(away, near, axis=1)
+                rows, at = np.nonzero(away <= ratio * away.min(axis=1, keepdims=True) + 1e-12)
+                rows, region = np.unique(np.stack([rows, near[rows, at] // REGION_LISTS]), axis=1)
+                yield pd.DataFrame({"region": region, "id": part["id"].to_numpy()[rows],
+                                    "vector": part["vector"].to_numpy()[rows]})
+    return assign
 
 
-def _lists(graph, as_query: bool, width: int, ratio: float):
-    """The lists of each vector: those within ``ratio`` of the nearest centroid's distance."""
+def _searched_regions(centroids, sizes: np.ndarray, width: int, least: int):
+    """The ``width`` nearest regions of each query, and further ones until they hold ``least`` rows."""
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index: CentroidGraph = graph.value
+        index: Centroids = centroids.value
         for batch in batches:
             for i in range(0, len(batch), BATCH):
                 part = batch.iloc[i:i + BATCH]
-                vectors = np.stack(part["vector"]).astype(np.float64)
-                ids, away = index.nearest(index.aimed(vectors) if as_query else index.lifted(vectors), width)
-                rows, at = np.nonzero(away <= ratio * away[:, :1] + 1e-12)
-                yield pd.DataFrame({"list": ids[rows, at], "id": part["id"].to_numpy()[rows],
+                near = index.nearest_regions(np.stack(part["vector"]).astype(np.float64))
+                before = np.cumsum(sizes[near], axis=1) - sizes[near]
+                rows, at = np.nonzero((np.arange(near.shape[1]) < width) | (before < least))
+                yield pd.DataFrame({"region": near[rows, at], "id": part["id"].to_numpy()[rows],
                                     "vector": part["vector"].to_numpy()[rows]})
     return assign
 
 
-def _best_of_list(k: int):
-    """The ``k`` largest products of each query within one part of a list, in double precision."""
+def _best_of_region(k: int):
+    """The ``k`` largest products of each query within one part of a region, in double precision."""
     def search(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if stored.empty or asked.empty:
             return pd.DataFrame({"query": [], "id": [], "score": []})
@@ -150,6 +146,42 @@ def _best_of_list(k: int):
     return search
 
 
+def _best_of_all(asked, k: int):
+    """The ``k`` largest products of each of a few queries among all vectors of a partition."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, queries = asked.value
+        ids, scores = np.zeros((len(names), 0), np.int64), np.zeros((len(names), 0))
+        for batch in batches:
+            if batch.empty:
+                continue
+            found = queries @ np.stack(batch["vector"]).astype(np.float64).T
+            scores = np.hstack([scores, found])
+            ids = np.hstack([ids, np.broadcast_to(batch["id"].to_numpy(), found.shape)])
+            top = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
+            ids, scores = np.take_along_axis(ids, top, axis=1), np.take_along_axis(scores, top, axis=1)
+        yield pd.DataFrame({"query": np.repeat(names, ids.shape[1]), "id": ids.ravel(), "score": scores.ravel()})
+    return search
+
+
+def _width_for(recall: float, stored: DataFrame, regions: DataFrame, asked: DataFrame, index: Centroids, k: int) -> int:
+    """How many of its nearest regions a query must search to find this share of its ``k`` true neighbours."""
+    sample = asked.orderBy(F.xxhash64("id"), "id").limit(MEASURED_QUERIES).toPandas()
+    if sample.empty:
+        return 1
+    queries = np.stack(sample["vector"]).astype(np.float64)
+    shared = stored.sparkSession.sparkContext.broadcast((sample["id"].to_numpy(), queries))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    true = (stored.select("id", "vector").mapInPandas(_best_of_all(shared, k + 1), "query long, id long, score double")
+            .where("query <> id").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k))
+    held = regions.select("id", "region").join(true.select("query", "id"), "id").toPandas()
+    if held.empty:
+        return 1
+    place = np.argsort(index.nearest_regions(queries), axis=1)
+    row = pd.Series(np.arange(len(sample)), index=sample["id"])[held["query"]].to_numpy()
+    needed = held.assign(place=place[row, held["region"]]).groupby(["query", "id"])["place"].min().to_numpy()
+    return 1 + int(np.quantile(needed, recall, method="higher"))
+
+
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(id, vector) of non-zero vectors of the usual length with finite components only."""
     v = F.col("vector")
@@ -175,15 +207,17 @@ def _distinct_vectors(usable: DataFrame, k: int) -> DataFrame:
 
 
 def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-                   vector_col: str = "embedding", width: int = 48, ratio: float = 1.25, copies: int = 3,
+                   vector_col: str = "embedding", width: int = 48, recall: float = 0.95, copies: int = 3,
                    copy_ratio: float = 1.05) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, its own id left out.
 
     Returns query_id, rank (from 1), the id and score; equal scores go to the smaller id.
-    ``queries`` has the columns of ``vectors``. A query searches up to ``width`` lists within
-    ``ratio`` of the nearest one's distance; a vector is stored in up to ``copies`` lists within
-    ``copy_ratio``. Null, zero and non-finite vectors, vectors of an unusual length and null
-    ids take no part; rows repeated as a whole count once; other columns are ignored.
+    ``queries`` has the columns of ``vectors``. A query searches the regions of at least ``width``
+    lists, and as many more as a sample of the queries needs to find the share ``recall`` of its
+    true neighbours in this table, or as it takes to find ``k`` vectors. A vector is stored in the
+    regions of up to ``copies`` lists within ``copy_ratio`` of the nearest one's distance. Null, zero
+    and non-finite vectors, vectors of an unusual length and null ids take no part; rows repeated
+    as a whole count once; other columns are ignored.
     """
     stored = cut_lineage(_distinct_vectors(usable_vectors(vectors, id_col, vector_col), k + 1))
     asked = usable_vectors(queries, id_col, vector_col).distinct()
@@ -194,27 +228,32 @@ def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
         return vectors.sparkSession.createDataFrame([], result)
     sample = stored if n <= FIT_VECTORS else stored.where(F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_VECTORS)
     points = np.stack(sample.select("vector").toPandas()["vector"]).astype(np.float64)
-    graph = vectors.sparkSession.sparkContext.broadcast(
-        build_graph(points, longest, min(MAX_LISTS, 1 + n // LIST_VECTORS)))
+    index = fit_centroids(points, longest, min(MAX_LISTS, 1 + n // LIST_VECTORS))
+    centroids = vectors.sparkSession.sparkContext.broadcast(index)
 
     one_each = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
-    schema = f"list long, id long, vector {dict(stored.dtypes)['vector']}"
-    lists = cut_lineage(stored.select("id", "vector").mapInPandas(_lists(graph, False, copies, copy_ratio), schema))
-    wanted = cut_lineage(one_each.mapInPandas(_lists(graph, True, width, ratio), schema))
+    schema = f"region long, id long, vector {dict(stored.dtypes)['vector']}"
+    regions = cut_lineage(stored.select("id", "vector").mapInPandas(_stored_regions(centroids, copies, copy_ratio), schema))
+    sizes = np.zeros(-(-len(index.points) // REGION_LISTS), np.int64)
+    for region, rows in regions.groupBy("region").count().collect():
+        sizes[region] = rows
+    width = max(-(-width // REGION_LISTS), _width_for(recall, stored, regions, one_each, index, k))
+    # A vector is stored at most ``copies`` times, so this many rows hold k + 1 different ones.
+    wanted = cut_lineage(one_each.mapInPandas(_searched_regions(centroids, sizes, width, copies * (k + 1)), schema))
 
     def parts(df, name):
-        return df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias(name))
+        return df.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias(name))
 
-    counts = parts(lists, "vs").join(parts(wanted, "qs"), "list")
+    counts = parts(regions, "vs").join(parts(wanted, "qs"), "region")
 
     def dealt(df, own, other):
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return (df.join(counts, "list").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
-                .select("list", "id", "vector", own, every))
+        return (df.join(counts, "region").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+                .select("region", "id", "vector", own, every))
 
-    keys = ["list", "vs", "qs"]
-    near = (dealt(lists, "vs", "qs").groupBy(*keys).cogroup(dealt(wanted, "qs", "vs").groupBy(*keys))
-            .applyInPandas(_best_of_list(k + 1), "query long, id long, score double")
+    keys = ["region", "vs", "qs"]
+    near = (dealt(regions, "vs", "qs").groupBy(*keys).cogroup(dealt(wanted, "qs", "vs").groupBy(*keys))
+            .applyInPandas(_best_of_region(k + 1), "query long, id long, score double")
             .groupBy("query", "id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from postscape.llm import ann_search
 from postscape.llm.ann_search import search_nearest
 
 
@@ -56,3 +57,24 @@ def test_ties_odd_vectors_and_few_candidates(spark):
     few = search(spark, rows[60:], "vec_id = 100", k=5)
     assert few == {100: [(105, -0.5)]}
     assert search(spark, [], "true") == {}
+
+
+def test_recall_holds_with_several_hundred_lists(spark, monkeypatch):
+    monkeypatch.setattr(ann_search, "LIST_VECTORS", 8)
+    rng = np.random.default_rng(4)
+    rows = list(enumerate(rng.normal(size=(6000, 24)).astype(np.float32)))
+    want = brute_force(rows, rows[::40], 20)
+    got = search(spark, rows, "vec_id % 40 = 0")
+    hits = sum(len({i for _, i in best} & {i for i, _ in got[q]}) for q, best in want.items())
+    assert hits / (20 * len(want)) >= 0.93
+
+
+def test_a_query_in_a_tiny_list_still_gets_all_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(ann_search, "LIST_VECTORS", 8)
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(600, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:, 0] = -np.abs(vectors[:, 0])
+    vectors[0] = np.eye(8)[0]
+    got = search(spark, list(enumerate(vectors.astype(np.float32))), "vec_id = 0", width=1)
+    assert len(got[0]) == 20
