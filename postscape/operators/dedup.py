@@ -5,13 +5,16 @@ collapsed to one representative, representatives are joined on rare-token
 prefixes (Bayardo, Ma and Srikant, WWW 2007) and every candidate is verified
 exactly. ``greedy_survivors`` turns an edge table into the first maximal
 independent set in input order, in rounds of joins. ``near_dedup_approx`` replaces
-the prefix join with MinHash bands and star edges, so its work grows linearly.
+the prefix join with MinHash bands and star edges: posts are compared with the first
+of their bucket, and only those unlike it with each other.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,25 +195,60 @@ def _minhash_bands(reps: DataFrame, bands: int, rows: int) -> DataFrame:
     return sig.select("seq", F.explode(keys).alias("k")).select("k.band", "k.bucket", "seq")
 
 
+def _leader_links(threshold: float):
+    """Links of one bucket: the lowest seq takes the posts alike to it, then the next of the rest, to the end."""
+    def link(bucket: pd.DataFrame) -> pd.DataFrame:
+        bucket = bucket.sort_values("seq")
+        seqs, n = bucket["seq"].to_numpy(), bucket["words"].str.len().to_numpy()
+        word, different = pd.factorize(np.concatenate(bucket["words"].to_numpy()))
+        starts = np.cumsum(n) - n
+        waiting, found = np.ones(len(seqs), dtype=bool), []
+        while waiting.any():
+            at = waiting.argmax()
+            own = np.zeros(len(different), dtype=bool)
+            own[word[starts[at]:starts[at] + n[at]]] = True
+            shared = np.add.reduceat(own[word].astype(np.int64), starts)
+            alike = waiting & (shared / (n + n[at] - shared) >= threshold)
+            waiting &= ~alike
+            alike[at] = False
+            found.append(pd.DataFrame({"a": seqs[at], "b": seqs[alike]}))
+        return pd.concat(found, ignore_index=True)
+    return link
+
+
 def near_dedup_approx(posts: DataFrame, text_col: str = "cleaned_text",
                       threshold: float = DEFAULT_THRESHOLD, bands: int = 12, rows: int = 4) -> DataFrame:
     """Approximate greedy near-dedup: MinHash band buckets, star edges, exact verification.
 
     Each bucket links its lowest seq to every other member, so candidate edges grow
-    with the number of posts times ``bands``, never with bucket size squared. Edges
-    are verified exactly before the greedy pass. Deterministic for a given input.
+    with the number of posts times ``bands``. Edges are verified exactly before the
+    greedy pass. Members unlike their lowest seq then choose new leaders among
+    themselves, until no two survivors of a bucket are alike; only posts that are
+    unlike each other cost a comparison per pair. Deterministic for a given input.
     """
     sets = cut_lineage(_word_sets(posts, text_col))
     reps, members = _representatives(sets)
     reps, members = cut_lineage(reps), cut_lineage(members)
-    buckets = _minhash_bands(reps, bands, rows)
+    buckets = cut_lineage(_minhash_bands(reps, bands, rows))
     anchors = buckets.groupBy("band", "bucket").agg(F.min("seq").alias("a"))
     cands = (buckets.join(anchors, ["band", "bucket"])
              .where(F.col("seq") > F.col("a"))
              .select("a", F.col("seq").alias("b")).distinct())
     edges = _verify(cands, reps, threshold)
     rep_dropped = greedy_survivors(edges)
-    return _expand_to_members(sets, members, rep_dropped).select("seq", "survives")
+    # The lowest seq of a bucket has been compared with all others of it.
+    rest = (buckets.join(anchors.withColumnRenamed("a", "seq"), ["band", "bucket", "seq"], "left_anti")
+            .join(rep_dropped, "seq", "left_anti"))
+    while True:
+        several = rest.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        rest = cut_lineage(rest.join(several.drop("size"), ["band", "bucket"], "left_semi"))
+        links = (rest.join(reps.select("seq", "words"), "seq").groupBy("band", "bucket")
+                 .applyInPandas(_leader_links(threshold), "a long, b long").distinct())
+        more = cut_lineage(greedy_survivors(links))
+        if more.isEmpty():
+            return _expand_to_members(sets, members, rep_dropped).select("seq", "survives")
+        rep_dropped = rep_dropped.unionByName(more)
+        rest = rest.join(more, "seq", "left_anti")
 
 
 def prefix_length(n: int, threshold: float = DEFAULT_THRESHOLD) -> int:

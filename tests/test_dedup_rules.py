@@ -77,6 +77,16 @@ def test_approximate_agrees_on_most_posts(spark):
     assert differ <= 0.02 * len(exact)
 
 
+def test_no_near_copies_survive_behind_an_unlike_post(spark):
+    """Posts that share most words meet in the same buckets; every second one has a near copy."""
+    base = [f"w{i}" for i in range(56)]
+    texts = [" ".join(base + [f"own{i}x{j}" for j in range(4)]) for i in range(400)]
+    texts += [f"{t} more{i}" for i, t in enumerate(texts[::2])]
+    survives = {r.seq: r.survives for r in D.near_dedup_approx(frame(spark, dict(enumerate(texts)))).collect()}
+    assert [s for s in range(400) if not survives[s]] == []
+    assert [s for s in range(400, 600) if survives[s]] == []
+
+
 def test_prefix_length():
     assert D.prefix_length(10) == 2
     assert D.prefix_length(1) == 1
