@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscape.llm.ann_search import search_nearest
+from postscape.llm.bpe import decode_texts, default_vocabulary, encode_texts
 from postscape.llm.decontaminate import find_contamination
+from postscape.llm.divergence import source_divergences
 from postscape.llm.language_id import identify_languages, train_languages
 from postscape.llm.packing import pack_documents
 from postscape.llm.quality import judge_quality, train_quality
@@ -96,3 +98,29 @@ def search_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return search_nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def source_divergences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each source."""
+    return source_divergences(table(spark, tables_dir, "documents"))
+
+
+def encode_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and return digests of both."""
+    encoded = encode_texts(table(spark, tables_dir, "documents"), default_vocabulary())
+    decoded = decode_texts(encoded, default_vocabulary())
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def summarize_runs(found: DataFrame) -> DataFrame:
+    """Per document the number of runs, the longest one, and digests of all runs and the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    runs = found.withColumn("longest", longest).select(
+        "*", (-F.col("longest.col2")).alias("start"), F.col("longest.length"), (-F.col("longest.col3")).alias("period"))
+    return runs.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
