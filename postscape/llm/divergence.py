@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postscape.functions.distributed import cut_lineage
+from postscape.functions.distributed import cut_lineage, join_small
 
 SCALE = 10**9
 SMOOTHING = 2
@@ -181,7 +181,8 @@ def source_divergences(documents: DataFrame, min_documents: int = 10, top_terms:
                      (F.floor(F.col("n_sources") * F.col("n_sources") / CELLS) + 1).alias("n_shares")))
     shares = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_shares") - 1)).alias("share")
     key = ["lang", "block", "share", "n_shares"]
-    some_terms = (counts.join(sizes, "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.col("n_blocks")))
+    sizes = cut_lineage(sizes)
+    some_terms = (join_small(counts, sizes, "lang").withColumn("block", F.pmod(F.xxhash64("term"), F.col("n_blocks")))
                   .select("lang", "block", shares, "n_shares", "term", "source", "n"))
     all_sources = (sources.na.fill(0).join(sizes, "lang")
                    .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
