@@ -45,18 +45,22 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def read_spec(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 class Vocabulary:
     """Tokens and merge rules of a tokenizer file, as arrays over token ids."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
+        spec = read_spec(path)
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.marks = {t["content"]: t["id"] for t in spec["added_tokens"]}
         if any(t["single_word"] or t["lstrip"] or t["rstrip"] or t["normalized"] for t in spec["added_tokens"]):
             raise ValueError("only plain control tokens are supported")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-        size = 1 + max(chain(self.ids.values(), self.marks.values()))
+        size = 1 + max(self.ids.values())
         # Per token: the rank of the merge that makes it (-1 for single bytes) and its two parts.
         self.made, self.left, self.right = (np.full(size, -1, np.int64) for _ in range(3))
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}  # a pair's rank and result
@@ -75,7 +79,6 @@ class Vocabulary:
         self.longest: dict[str, int] = {}  # of the tokens that start with these letters
         for text in self.guesses:
             self.longest[text[:HEAD]] = max(self.longest.get(text[:HEAD], 0), len(text))
-        self.bytes = self._token_bytes(size)
 
     def _reachable(self) -> dict[str, int]:
         """The tokens that merging gives for their own text; the others never occur in a result."""
@@ -89,15 +92,6 @@ class Vocabulary:
             good[token] &= good[self.left[token]] and good[self.right[token]]
         return {text: i for text, i in self.ids.items() if good[i] and (self.made[i] >= 0 or len(text) == 1)}
 
-    def _token_bytes(self, size: int) -> list[bytes]:
-        letters = byte_letters()
-        table = [b""] * size
-        for text, i in self.ids.items():
-            table[i] = bytes(letters[c] for c in text)
-        for text, i in self.marks.items():
-            table[i] = text.encode()
-        return table
-
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         keys = (a << 32) + b
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
@@ -207,7 +201,7 @@ class Vocabulary:
 
 
 class Coder:
-    """Encodes and decodes chunks of texts, remembering the tokens of ``limit`` words.
+    """Encodes chunks of texts, remembering the tokens of ``limit`` words.
 
     A space before a visible character always starts a word, whatever stands around it,
     so a text's tokens are those of its parts between such spaces. Parts at the start of
@@ -223,10 +217,6 @@ class Coder:
         self.limit = limit
         self.at: dict[Part, int] = {}
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-        lengths = np.fromiter(map(len, self.vocabulary.bytes), np.int64)
-        self.byte_ends = np.cumsum(lengths)
-        self.byte_sizes = lengths
-        self.byte_data = np.frombuffer(b"".join(self.vocabulary.bytes), dtype=np.uint8)
 
     def _words(self, parts: list[Part]) -> list[list[str]]:
         """The words of each part in byte letters. Parts that need a closer look are split in one call."""
@@ -294,22 +284,35 @@ class Coder:
         self.starts = self.starts[:len(self.at) + 1]
         self.ids = self.ids[:self.starts[-1]]
 
+
+class Decoder:
+    """Turns token ids back into bytes."""
+
+    def __init__(self, path: str):
+        spec, letters = read_spec(path), byte_letters()
+        tokens = {i: bytes(letters[c] for c in text) for text, i in spec["model"]["vocab"].items()}
+        tokens |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.sizes = np.fromiter(map(len, table), np.int64)
+        self.ends = np.cumsum(self.sizes)
+        self.data = np.frombuffer(b"".join(table), dtype=np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for, one after another."""
         ids = ids.astype(np.int64)
-        n = self.byte_sizes[ids]
+        n = self.sizes[ids]
         ends = np.cumsum(n)
-        return self.byte_data[np.repeat(self.byte_ends[ids] - ends, n) + np.arange(n.sum())].tobytes()
+        return self.data[np.repeat(self.ends[ids] - ends, n) + np.arange(n.sum())].tobytes()
 
 
-_CODERS: dict[str, Coder] = {}
+_LOADED: dict[tuple[type, str], Coder | Decoder] = {}
 
 
-def _coder(path: str) -> Coder:
+def _loaded(kind: type, path: str):
     """The coder of a file; workers are reused, so later tasks start with the words of earlier ones."""
-    if path not in _CODERS:
-        _CODERS[path] = Coder(path)
-    return _CODERS[path]
+    if (kind, path) not in _LOADED:
+        _LOADED[kind, path] = kind(path)
+    return _LOADED[kind, path]
 
 
 def _slices(text: str, size: int = CHUNK_CHARS) -> Iterator[str]:
@@ -341,7 +344,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     a row; an empty table gives no rows; other columns are ignored.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(tokenizer_file)
+        coder = _loaded(Coder, tokenizer_file)
         for batch in batches:
             at = 0
             for texts in _chunks(batch.column(1).fill_null("").to_pylist()):
@@ -367,9 +370,9 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Bytes that are no valid UTF-8 become replacement characters. Null ids give an empty text.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(tokenizer_file)
+        decoder = _loaded(Decoder, tokenizer_file)
         for batch in batches:
-            texts = [coder.decode(np.frombuffer(ids.as_buffer() or b"", dtype="<u4")).decode("utf-8", "replace")
+            texts = [decoder.decode(np.frombuffer(ids.as_buffer() or b"", dtype="<u4")).decode("utf-8", "replace")
                      for ids in batch.column(2).fill_null(b"")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=["doc_id", "n_tokens", "ids", "text"])

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from postscape.llm.bpe import Coder, decode_texts, default_vocabulary, encode_texts
+from postscape.llm.bpe import Coder, Decoder, decode_texts, default_vocabulary, encode_texts
 
 # Made up for the test: letters, spaces of all kinds, contractions and a control token in one alphabet.
 PIECES = ["a", "b", " ", "  ", "\n", "\t", "é", "漢字", "1", "23", "!", "'s", "'ll", "<|endoftext|>", "<|", "　",
@@ -27,7 +27,7 @@ def random_texts(n):
 
 
 def test_equal_to_the_library_with_a_small_memory(library):
-    coder = Coder(default_vocabulary(), limit=50)
+    coder, decoder = Coder(default_vocabulary(), limit=50), Decoder(default_vocabulary())
     texts = random_texts(2000) + ODD
     for first in range(0, len(texts), 500):
         chunk = texts[first:first + 500]
@@ -35,7 +35,7 @@ def test_equal_to_the_library_with_a_small_memory(library):
         parts = np.split(ids, np.cumsum(counts)[:-1])
         want = [e.ids for e in library.encode_batch(chunk, add_special_tokens=False)]
         assert [p.tolist() for p in parts] == want
-        assert [coder.decode(p).decode() for p in parts] == chunk
+        assert [decoder.decode(p).decode() for p in parts] == chunk
 
 
 def test_pairs_that_a_merge_would_join_are_found(library):
