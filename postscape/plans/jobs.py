@@ -395,13 +395,20 @@ def cosine_neighbors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cosine_neighbors_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscape.operators.vectors import cosine_neighbors_approx
+    from postscape.operators.vector_tree import cosine_neighbors_approx
     return cosine_neighbors_approx(Tables(spark, tables_dir).post_vectors)
 
 
-def semantic_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscape.operators.vectors import semantic_order
-    return semantic_order(Tables(spark, tables_dir).post_vectors)
+def similar_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An order of all posts with a vector in which similar posts are near each other."""
+    from postscape.operators.vector_tree import similar_order
+    return similar_order(Tables(spark, tables_dir).post_vectors)
+
+
+def batch_similar_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches of 15 similar posts, ready to be labelled together."""
+    from postscape.operators.vector_tree import batch_similar_posts
+    return batch_similar_posts(Tables(spark, tables_dir).post_vectors)
 
 
 def train_language_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
