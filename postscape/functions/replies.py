@@ -16,12 +16,20 @@ NAMED = ArrayType(StructType([StructField("tier", IntegerType()), StructField("s
 LOOSE_PAIR = re.compile(r'"id"\s*:\s*(\d+)[^\n]*?"cluster"\s*:\s*"([^"]+)"')
 
 
+NUMERIC = re.compile(r"\s*[+-]?[0-9]+\s*")
+
+
+def refuse(constant: str):
+    """NaN and the infinities are no JSON."""
+    raise ValueError(constant)
+
+
 def json_values(text: str, brackets: str) -> Iterator[object]:
     """The whole text as JSON, then its part between the outermost brackets; None for what is not JSON."""
     opening, closing = brackets
     for part in (text, text[text.find(opening):text.rfind(closing) + 1] if opening in text else ""):
         try:
-            yield json.loads(part)
+            yield json.loads(part, parse_constant=refuse)
         except (ValueError, RecursionError):
             yield None
 
@@ -29,7 +37,8 @@ def json_values(text: str, brackets: str) -> Iterator[object]:
 def whole_number(value) -> int | None:
     """A number or numeric string as a 64-bit integer."""
     try:
-        number = None if isinstance(value, bool) else int(value)
+        number = int(value) if isinstance(value, (int, float)) and not isinstance(value, bool) or (
+            isinstance(value, str) and NUMERIC.fullmatch(value)) else None
     except (TypeError, ValueError, OverflowError):
         return None
     return number if number is not None and -2**63 <= number < 2**63 else None

@@ -20,9 +20,11 @@ URL_TLDS = "au br ca cn co com de edu es fr gov in io it jp net nl org ru uk us"
 # ASCII punctuation, as Python's string.punctuation.
 ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
+# A bare domain reaches from the start of an unspaced run to its last known ending. Trying that
+# from no other place keeps the scan linear in runs of any length.
 URL_PATTERN = (
     rf"(?iu)(?:https?://|ftp://|www\.)[^{WS}]+"
-    rf"|[^{WS}]+\.(?:{'|'.join(URL_TLDS)})(?![{WORD}])"
+    rf"|(?<![^{WS}])[^{WS}]+\.(?:{'|'.join(URL_TLDS)})(?![{WORD}])"
 )
 MENTION_PATTERN = rf"@[{WORD}]+"
 NON_ALNUM_PATTERN = rf"[^a-zA-Z0-9{WS}]"
@@ -43,7 +45,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove Unicode white space from both ends (Python's ``str.strip()``)."""
-    return F.regexp_replace(col_of(c), rf"^[{WS}]+|[{WS}]+\z", "")
+    return F.regexp_replace(col_of(c), rf"^[{WS}]+|(?<![{WS}])[{WS}]+\z", "")
 
 
 def normalize_text(c: Column | str) -> Column:

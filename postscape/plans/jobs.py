@@ -70,19 +70,34 @@ def load_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_posts(Tables(spark, tables_dir).raw_posts)
 
 
-def clean_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean raw posts, store the cleaned table and its funnel, return the stored table."""
-    from postscape.plans.stages import clean_posts, report_funnel
+def _store_cleaned(spark: SparkSession, result, label: str) -> DataFrame:
+    """Store a cleaned table and its funnel, report the funnel, and return the stored table."""
+    from postscape.plans.stages import report_funnel
     from postscape.session import new_run_dir
     from postscape.sources.stage_store import read_stage, write_stage
-    result = clean_posts(Tables(spark, tables_dir).raw_posts)
-    out = new_run_dir(spark, "clean_posts")
+    out = new_run_dir(spark, label)
     write_stage(result.posts, f"{out}/cleaned")
     write_stage(result.funnel, f"{out}/funnel")
     report_funnel(read_stage(spark, f"{out}/funnel"))
     return read_stage(spark, f"{out}/cleaned")
 
 
+def clean_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean raw posts, store the cleaned table and its funnel, return the stored table."""
+    from postscape.plans.stages import clean_posts
+    return _store_cleaned(spark, clean_posts(Tables(spark, tables_dir).raw_posts), "clean_posts")
+
+
+def clean_untagged_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts of which only the text is known; their language is told from the text."""
+    from postscape.operators.language import train_language_profiles
+    from postscape.plans.stages import clean_posts
+    t = Tables(spark, tables_dir)
+    result = clean_posts(t.raw_posts.select("seq", "text"), profiles=train_language_profiles(t.lang_samples))
+    return _store_cleaned(spark, result, "clean_untagged_posts").select(
+        "seq", "id", "text", "created_at", "cleaned_text", F.col("lang").alias("detected"))
+
+
 def cleaning_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscape.plans.stages import clean_posts
     return clean_posts(Tables(spark, tables_dir).raw_posts).funnel
@@ -468,11 +483,10 @@ def consolidate_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consolidate_in_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consolidate the labels of post_topics, answering each chunk with its stored reply."""
-    from postscape.operators.taxonomy import consolidate_in_chunks, recorded_replies
-    labels = _topic_labels(spark, tables_dir)
-    mapping = consolidate_in_chunks(labels, recorded_replies(Tables(spark, tables_dir).theme_replies))
-    return labels.join(mapping, "label").select(F.col("label").alias("cluster_label"), "theme", "first_ord", "n_posts")
+    """Themes of all raw labels from the stored replies to two levels of requests."""
+    from postscape.operators.taxonomy import themes_from_replies
+    t = Tables(spark, tables_dir)
+    return themes_from_replies(t.raw_labels, t.chunk_replies, t.final_replies)
 
 
 def cluster_posts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from postscape.functions.distributed import cut_lineage, gapless_rank
 from postscape.functions.text import hashtag_count, is_reply, is_retweet, normalize_text, strip_ws
 from postscape.operators import cleaning as C
 from postscape.operators import dedup as D
+from postscape.operators.language import detect_language
+from postscape.sources.tables import RAW_POSTS
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,8 @@ def conform_posts(df: DataFrame) -> DataFrame:
         df = gapless_rank(df, "seq", "_pos").withColumn("id", F.col("_pos").cast("string")).drop("_pos")
     if "created_at" not in df.columns:
         df = df.withColumn("created_at", F.lit(""))
-    return df
+    declared = [c for c in RAW_POSTS.fieldNames() if c in df.columns]
+    return df.select(*declared, *[c for c in df.columns if c not in declared])
 
 
 def tag_failures(firsts: DataFrame, max_tags: int = 8, min_len: int = 20, langs=C.DEFAULT_LANGUAGES,
@@ -67,16 +70,24 @@ class CleanResult:
 
 
 def clean_posts(raw: DataFrame, threshold: float = D.DEFAULT_THRESHOLD, max_tags: int = 8,
-                min_len: int = 20, langs=C.DEFAULT_LANGUAGES, unknown=C.UNKNOWN_LANGUAGES) -> CleanResult:
+                min_len: int = 20, langs=C.DEFAULT_LANGUAGES, unknown=C.UNKNOWN_LANGUAGES,
+                profiles: DataFrame | None = None) -> CleanResult:
     """Filter, exact- and near-deduplicate raw posts and add ``cleaned_text``.
 
     Blank texts go first; the first capture of each exact text is kept; then each
     distinct text is tagged with the first filter it fails; the rest are
-    near-deduplicated in seq order.
+    near-deduplicated in seq order. Posts without a ``lang`` column get one, told from their
+    text by language ``profiles``.
     """
     posts = conform_posts(raw)
-    columns = posts.columns
     firsts = C.dedup_exact(C.drop_blank(posts))
+    columns = posts.columns
+    if "lang" not in columns:
+        if profiles is None:
+            raise ValueError("posts without a 'lang' column need language profiles")
+        firsts = cut_lineage(firsts)
+        detected = detect_language(firsts, profiles).withColumnRenamed("detected", "lang")
+        firsts, columns = firsts.join(detected, "seq"), [*columns, "lang"]
     tagged = cut_lineage(tag_failures(firsts, max_tags, min_len, langs, unknown))
     candidates = tagged.where(F.col("fail_step").isNull())
     near = D.dedup_near(candidates.select("seq", "cleaned_text"), threshold=threshold)

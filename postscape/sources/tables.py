@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, and readers that never infer a schema."""
+"""Declared schemas of the input tables. Readers take the declared type of every known column."""
 
 from __future__ import annotations
 
@@ -57,6 +57,21 @@ GAZETTEER = T.StructType([
     T.StructField("kind", T.StringType()),
 ])
 
+RAW_LABELS = T.StructType([
+    T.StructField("label_no", T.LongType(), False),
+    T.StructField("label", T.StringType(), False),
+])
+
+CHUNK_REPLIES = T.StructType([
+    T.StructField("first_label_no", T.LongType(), False),
+    T.StructField("reply", T.StringType()),
+])
+
+FINAL_REPLIES = T.StructType([
+    T.StructField("reply_id", T.LongType(), False),
+    T.StructField("reply", T.StringType()),
+])
+
 LANG_SAMPLES = T.StructType([
     T.StructField("sample_id", T.LongType(), False),
     T.StructField("lang", T.StringType(), False),
@@ -73,6 +88,11 @@ SCHEMAS = {
     "post_layout": POST_LAYOUT,
     "gazetteer": GAZETTEER,
     "lang_samples": LANG_SAMPLES,
+    "new_batches": TOPIC_BATCHES,
+    "new_replies": TOPIC_REPLIES,
+    "raw_labels": RAW_LABELS,
+    "chunk_replies": CHUNK_REPLIES,
+    "final_replies": FINAL_REPLIES,
 }
 
 
@@ -81,12 +101,17 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Read one Parquet table with its declared schema.
+    """Read one Parquet table with its declared types.
 
+    A declared column that the file lacks stays missing, so that callers can tell it from one
+    full of nulls; columns that aren't declared follow the others unchanged.
     A table stored in fewer splits than there are task slots is spread round-robin
     so that per-row text work still uses every core.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    stored = {field.name: field for field in spark.read.parquet(path).schema}
+    known = [field for field in SCHEMAS[name] if stored.pop(field.name, None)]
+    df = spark.read.schema(T.StructType([*known, *stored.values()])).parquet(path)
     if spread_small and name == "raw_posts":
         from postscape.functions.distributed import spread
         df = spread(df)

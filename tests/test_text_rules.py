@@ -90,3 +90,13 @@ def test_title_cleaning(spark):
                                "raw string, label string")
     got = [r.t for r in df.select(clean_title(F.col("raw"), F.col("label")).alias("t")).collect()]
     assert got == ["Quoted", "It''s", "Fallback", "Nul"]
+
+
+def test_long_unspaced_texts_take_linear_time(spark):
+    import time
+    texts = ["a" * 1_000_000, "ab." * 300_000, " " * 1_000_000 + "x", "x" * 500_000 + ".com/path"]
+    df = C.add_cleaned_text(C.drop_blank(rows(spark, texts))).select("seq", F.length("cleaned_text").alias("n"))
+    df.count()
+    start = time.monotonic()
+    assert sorted((r.seq, r.n) for r in df.collect()) == [(0, 1_000_000), (1, 600_000), (2, 1), (3, 4)]
+    assert time.monotonic() - start < 10

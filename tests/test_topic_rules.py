@@ -24,6 +24,10 @@ def test_assignment_tiers(spark):
         ('[{"id": 4, "cluster": "D"}] thanks', {(4, "D", 2)}),
         ('[{"id": 5, "id": 6, "cluster": "E"}, {"id": true, "cluster": "F"}, {"id": 7, "cluster": null}]', {(6, "E", 1)}),
         ('[{"id": 99999999999, "cluster": "G"}]', {(99999999999, "G", 1)}),
+        ('[{"id": 0, "cluster": NaN},\n{"id": 1, "cluster": "H"}]', {(1, "H", 3)}),
+        ('[{"id": "1_0", "cluster": "I"}, {"id": " 2 ", "cluster": "J"}, {"id": 3.0, "cluster": "K"}]',
+         {(2, "J", 1), (3, "K", 1)}),
+        ('[{"id": "1e9", "cluster": "L"}, {"id": "١", "cluster": "M"}]', set()),
         ("I cannot help with that.", set()), (None, set()), ("[{'id': 0, 'cluster': 'single quotes'}]", set()),
     ]
     replies = spark.createDataFrame([(i, r) for i, (r, _) in enumerate(cases)], "batch_id bigint, reply string")
