@@ -544,3 +544,55 @@ def cluster_coherence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from postscape.operators.vectors import cluster_coherence
     t = Tables(spark, tables_dir)
     return cluster_coherence(t.post_topics, t.post_vectors)
+
+
+# ---- topics in time, in space and against their vectors ---------------------------
+
+def topic_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per topic and day, with this week against the week before."""
+    from postscape.operators.topic_history import topic_trends
+    t = Tables(spark, tables_dir)
+    return topic_trends(t.post_topics.join(t.raw_posts.select("seq", "captured_at"), "seq"))
+
+
+def carry_cluster_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids for the topics of a new labelling run that continue those of the stored one."""
+    from postscape.functions.distributed import cut_lineage
+    from postscape.operators.topic_history import carry_cluster_ids
+    from postscape.operators.topics import dense_cluster_ids, label_first_ord, merge_similar_labels
+    topics = Tables(spark, tables_dir).post_topics
+    named = cut_lineage(_attached(spark, tables_dir).select("seq", "label"))
+    merged = merge_similar_labels(label_first_ord(named, topics)).select("label", "merged")
+    new = named.join(merged, "label").select("seq", F.col("merged").alias("label"))
+    return carry_cluster_ids(dense_cluster_ids(topics), new)
+
+
+def repost_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, by how many authors and for how long each distinct text was posted."""
+    from postscape.operators.topic_history import repost_spread
+    return repost_spread(_raw_nonnull(spark, tables_dir), dedup_near_job(spark, tables_dir))
+
+
+def rescue_miscellaneous_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic that each post without one resembles most."""
+    from postscape.operators.topic_vectors import rescue_miscellaneous
+    t = Tables(spark, tables_dir)
+    return rescue_miscellaneous(t.post_topics, t.post_vectors)
+
+
+def suspect_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose neighbours mostly carry one other label."""
+    from postscape.operators.topic_vectors import suspect_labels
+    t = Tables(spark, tables_dir)
+    return suspect_labels(t.post_topics, t.post_vectors)
+
+
+def map_tiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count mapped posts per tile and zoom level, store the tile table and return it."""
+    from postscape.operators.map_tiles import map_tiles
+    from postscape.session import new_run_dir
+    from postscape.sources.stage_store import read_stage, write_stage
+    located = _geolocated(spark, tables_dir).select("seq", "location_name", "lat", "lon")
+    path = f"{new_run_dir(spark, 'map_tiles')}/tiles"
+    write_stage(map_tiles(Tables(spark, tables_dir).post_topics.join(located, "seq")), path)
+    return read_stage(spark, path)
