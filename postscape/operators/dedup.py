@@ -1,20 +1,21 @@
 """Near-duplicate detection on cleaned word sets.
 
 ``jaccard_pairs`` is an exact similarity self-join: identical word sets are first
-collapsed to one representative, representatives are joined on rare-token
-prefixes (Bayardo, Ma and Srikant, WWW 2007) and every candidate is verified
+collapsed to one representative, representatives are joined on signatures of word
+segments (Arasu, Ganti and Kaushik, VLDB 2006) and every candidate is verified
 exactly. ``greedy_survivors`` turns an edge table into the first maximal
 independent set in input order, in rounds of joins. ``near_dedup_approx`` replaces
-the prefix join with MinHash bands and star edges: posts are compared with the first
+the segments with MinHash bands and star edges: posts are compared with the first
 of their bucket, and only those unlike it with each other.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from postscape.functions.distributed import cut_lineage
 from postscape.functions.text import word_set
 
 DEFAULT_THRESHOLD = 0.9
-MAX_ROUNDS = 10_000
 
 
 def _word_sets(posts: DataFrame, text_col: str) -> DataFrame:
@@ -57,31 +57,58 @@ def _verify(cands: DataFrame, reps: DataFrame, threshold: float) -> DataFrame:
             .where(F.col("score") >= threshold))
 
 
-def prefix_candidates(reps: DataFrame, threshold: float) -> DataFrame:
-    """Candidate pairs (a < b) sharing a token in their frequency-ordered prefixes.
+def _size_classes(largest: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The largest set size of each class, and the number of segments for sets of it or the class before.
 
-    Prefix length ``n - ceil(t * n) + 1`` is exact for Jaccard >= t; sizes outside
-    ``[t * n, n / t]`` and pairs whose remaining tokens cannot reach the needed
-    overlap are pruned before verification.
+    Sets as similar as ``threshold`` are in one class or two neighbouring ones, and differ in
+    fewer words than there are segments.
     """
-    tokens = reps.select("seq", "n", F.explode("words").alias("w"))
-    freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
-    ranked = tokens.join(freq, "w").withColumn(
-        "r", F.row_number().over(Window.partitionBy("seq").orderBy("f", "w")))
-    plen = F.col("n") - F.ceil(F.lit(threshold) * F.col("n") - F.lit(1e-9)) + 1
-    prefix = ranked.where(F.col("r") <= plen).select("w", "seq", "n", "r")
-    left = prefix.select("w", F.col("seq").alias("a"), F.col("n").alias("na"), F.col("r").alias("ra"))
-    right = prefix.select("w", F.col("seq").alias("b"), F.col("n").alias("nb"), F.col("r").alias("rb"))
-    # Positional filter: shared tokens all sit at or after the first shared one in
-    # both orders, so the overlap is at most what remains after that position.
-    # Checking it on every shared token keeps each similar pair through its first.
-    needed = F.ceil(F.lit(threshold / (1.0 + threshold)) * (F.col("na") + F.col("nb")) - F.lit(1e-9))
-    remaining = F.least(F.col("na") - F.col("ra") + 1, F.col("nb") - F.col("rb") + 1)
-    cond = ((F.col("a") < F.col("b"))
-            & (F.col("nb") >= F.lit(threshold) * F.col("na") - F.lit(1e-9))
-            & (F.col("na") >= F.lit(threshold) * F.col("nb") - F.lit(1e-9))
-            & (remaining >= needed))
-    return left.join(right, "w").where(cond).select("a", "b").distinct()
+    upper = [1]
+    while len(upper) < 3 or upper[-3] < largest:
+        upper.append(int((upper[-1] + 1) / threshold + 1e-9))
+    bounds = np.array(upper)
+    return bounds, (2 * bounds * (1 - threshold) / (1 + threshold) + 1e-9).astype(np.int64) + 1
+
+
+def segment_signatures(sets: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """(key, seq, n): keys of which any two sets (seq, words, n) as similar as ``threshold`` share one.
+
+    Hashing deals a set's words to segments, and each segment's words together make a key. Two
+    sets that differ in d words differ in at most d segments, so with d + 1 segments one is the
+    same. No single word is a key, however common it is.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seq, n = batch.column(0).to_numpy(), batch.column(1).to_numpy().astype(np.int64)
+            words = batch.column(2).flatten().to_numpy().view(np.uint64)
+            bounds, segments = _size_classes(n.max(initial=0), threshold)
+            for size_class in (np.searchsorted(bounds, n), np.searchsorted(bounds, n) + 1):
+                m = segments[size_class]
+                first = np.cumsum(m) - m
+                segment = (words >> np.uint64(32)).astype(np.int64) % np.repeat(m, n)
+                sums = np.zeros(m.sum(), dtype=np.uint64)
+                np.add.at(sums, np.repeat(first, n) + segment, words)
+                place = np.arange(len(sums)) - np.repeat(first, m) + (np.repeat(size_class, m) << 32)
+                keys = sums ^ (place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(seq, m)),
+                                                  pa.array(np.repeat(n, m).astype(np.int32))], names=["key", "seq", "n"])
+
+    hashed = sets.where("n > 0").select("seq", "n", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    return hashed.mapInArrow(sign, "key long, seq long, n int")
+
+
+def similar_sizes(a: F.Column, b: F.Column, threshold: float) -> F.Column:
+    """Whether sets of these sizes can reach the threshold."""
+    return F.least(a, b) >= F.lit(threshold) * F.greatest(a, b) - F.lit(1e-9)
+
+
+def segment_candidates(reps: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a < b) of sets that share a segment."""
+    keys = cut_lineage(segment_signatures(reps, threshold))
+    left = keys.select("key", F.col("seq").alias("a"), F.col("n").alias("na"))
+    right = keys.select("key", F.col("seq").alias("b"), F.col("n").alias("nb"))
+    return left.join(right, "key").where((F.col("a") < F.col("b")) & similar_sizes(F.col("na"), F.col("nb"), threshold)
+                                         ).select("a", "b").distinct()
 
 
 def representative_pairs(posts: DataFrame, text_col: str = "cleaned_text",
@@ -94,7 +121,7 @@ def representative_pairs(posts: DataFrame, text_col: str = "cleaned_text",
     sets = cut_lineage(_word_sets(posts, text_col))
     reps, members = _representatives(sets)
     reps, members = cut_lineage(reps), cut_lineage(members)
-    edges = _verify(prefix_candidates(reps, threshold), reps, threshold)
+    edges = _verify(segment_candidates(reps, threshold), reps, threshold)
     return edges, reps, members, sets
 
 
@@ -117,7 +144,7 @@ def jaccard_pairs(posts: DataFrame, text_col: str = "cleaned_text",
     return across.unionByName(same)
 
 
-def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def greedy_survivors(edges: DataFrame) -> DataFrame:
     """Nodes dropped by the greedy pass over ``edges`` (a < b means a comes first).
 
     Walking nodes in order, a node is dropped when an earlier surviving node links to
@@ -131,11 +158,9 @@ def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         return edges.sparkSession.createDataFrame([], "seq bigint, dropped_by bigint")
     live = all_edges
     parts = []
-    for _ in range(max_rounds):
-        # Edges run from earlier to later nodes, so while any edge is left the
-        # earliest live node is free and the round drops something.
-        if live.isEmpty():
-            break
+    # Edges run from earlier to later nodes, so while any edge is left the earliest
+    # live node is free and the round drops something.
+    while not live.isEmpty():
         targets = live.select(F.col("b").alias("a")).distinct()
         free = live.select("a").distinct().join(targets, "a", "left_anti")
         newly = live.join(free, "a", "left_semi").select(F.col("b").alias("seq")).distinct()
@@ -144,8 +169,6 @@ def greedy_survivors(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         live = cut_lineage(
             live.join(newly.withColumnRenamed("seq", "a"), "a", "left_anti")
                 .join(newly.withColumnRenamed("seq", "b"), "b", "left_anti"))
-    else:
-        raise RuntimeError(f"greedy pass did not finish within {max_rounds} rounds")
     dropped = parts[0]
     for part in parts[1:]:
         dropped = dropped.unionByName(part)
@@ -251,11 +274,6 @@ def near_dedup_approx(posts: DataFrame, text_col: str = "cleaned_text",
         rest = rest.join(more, "seq", "left_anti")
 
 
-def prefix_length(n: int, threshold: float = DEFAULT_THRESHOLD) -> int:
-    """Number of frequency-ordered tokens a set of size n must index."""
-    return n - math.ceil(threshold * n) + 1
-
-
 def pairs_sql(src: str) -> str:
     """DuckDB CTEs ``posts`` and ``pairs`` over a CTE ``src(seq, c)`` of cleaned texts."""
     return f"""

@@ -294,10 +294,10 @@ def export_map(posts: DataFrame, out_dir: str) -> ExportResult:
     documents = cut_lineage(write_geojson(feats, geojson_path))
     summary = cut_lineage(cluster_summary(posts))
     summary_path = write_summary(summary, f"{out_dir}/clusters.json")
-    written = documents.agg(F.sum("n_features")).first()[0] or 0
+    written = documents.first()["n_features"]
     total = posts.count()
     log.info("map export: %d features written, %d posts left off the map", written, total - written)
-    return ExportResult(feats.drop("ord"), documents.select("n_features", "n_posts"), summary, geojson_path, summary_path)
+    return ExportResult(feats.drop("ord"), documents, summary, geojson_path, summary_path)
 
 
 def topic_map_summary(cleaned: DataFrame, topics: DataFrame, gazetteer: DataFrame) -> DataFrame:

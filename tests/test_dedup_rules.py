@@ -87,6 +87,19 @@ def test_no_near_copies_survive_behind_an_unlike_post(spark):
     assert [s for s in range(400, 600) if survives[s]] == []
 
 
-def test_prefix_length():
-    assert D.prefix_length(10) == 2
-    assert D.prefix_length(1) == 1
+def test_similar_sets_of_any_size_share_a_segment(spark):
+    rng = random.Random(5)
+    texts = {}
+    for n in [*range(1, 40), 95, 300, 1200]:
+        words = [f"w{n}x{i}" for i in range(n)]
+        changed = rng.randint(0, n // 19)
+        texts[2 * n] = " ".join(words)
+        texts[2 * n + 1] = " ".join(words[changed:] + [f"new{i}" for i in range(changed)] + ["one"] * (n >= 30))
+    want, _ = brute(texts)
+    assert {(r.a, r.b) for r in D.jaccard_pairs(frame(spark, texts)).collect()} == set(want)
+
+
+def test_a_word_in_every_post_makes_no_candidates(spark):
+    texts = {i: " ".join(["common", "words", *[f"own{i}x{j}" for j in range(10)]]) for i in range(3000)}
+    sets = D._word_sets(frame(spark, texts), "cleaned_text")
+    assert D.segment_candidates(sets, 0.9).count() < 100

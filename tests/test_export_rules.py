@@ -2,12 +2,13 @@
 
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from postscape.operators.export import cluster_summary, point_features
 from postscape.plans.stages import FEATURE_PROPERTIES_SCHEMA, SUMMARY_ELEMENT, export_map
-from postscape.sources.geojson import read_geojson, read_json_array
+from postscape.sources.geojson import read_geojson, read_json_array, write_geojson
 
 POSTS = ("seq bigint, ord bigint, id string, text string, created_at string, cluster_label string, "
          "cluster_title string, ctfidf_keywords string, location_name string, lat double, lon double, "
@@ -38,16 +39,34 @@ def test_summary_keeps_clusters_without_points(spark):
     assert rows == {"A": (1, "Ay", 2, 1), "B": (2, "Bee", 1, 1), "C": (3, "Cee", 1, 0)}
 
 
+def written_document(path):
+    return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(path).glob("part-*")))
+
+
+def test_part_files_make_one_document(spark):
+    rows = [(i * 7919 % 5000, i, json.dumps({"n": i * 7919 % 5000, "text": "é,\n]"}, ensure_ascii=False)) for i in range(5000)]
+    features = spark.createDataFrame(rows, "ord long, seq long, feature_json string")
+    path = tempfile.mkdtemp(prefix="geojson-test-") + "/map"
+    with_many_parts = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in with_many_parts.items():
+        spark.conf.set(key, value)
+    assert tuple(write_geojson(features, path).first()) == (5000, 5000)
+    for key in with_many_parts:
+        spark.conf.unset(key)
+    assert len(list(Path(path).glob("part-*"))) > 3
+    assert [f["n"] for f in json.loads(written_document(path))["features"]] == list(range(5000))
+
+
 def test_export_round_trips(spark):
     out = tempfile.mkdtemp(prefix="export-test-")
     result = export_map(posts(spark), out)
     assert [tuple(r) for r in result.documents.collect()] == [(2, 2)]
-    raw = spark.read.option("wholetext", "true").text(result.geojson_path).first().value
+    raw = written_document(result.geojson_path)
     assert "नमस्ते" in raw
     doc = json.loads(raw)
     assert doc["type"] == "FeatureCollection" and [f["properties"]["id"] for f in doc["features"]] == ["", "a1"]
     back = read_geojson(spark, result.geojson_path, FEATURE_PROPERTIES_SCHEMA)
-    assert back.count() == 2
+    assert {tuple(r.geometry.coordinates) for r in back.collect()} == {(0.0, 0.0), (77.2, 28.6)}
     summary = read_json_array(spark, result.summary_path, SUMMARY_ELEMENT)
     assert [r.cluster_label for r in summary.orderBy("position").collect()] == ["A", "B", "C"]
 
@@ -56,5 +75,6 @@ def test_empty_export_is_a_valid_document(spark):
     out = tempfile.mkdtemp(prefix="export-empty-")
     result = export_map(posts(spark).where(F.lit(False)), out)
     assert result.features.count() == 0
+    assert json.loads(written_document(result.geojson_path)) == {"type": "FeatureCollection", "features": []}
     summary = spark.read.option("wholetext", "true").text(result.summary_path).first().value
     assert json.loads(summary) == []

@@ -1,5 +1,6 @@
 """Streaming cleaning and geolocation end with the batch tables, across a restart."""
 
+import json
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from postscape.operators.places import geolocate
 from postscape.plans.stages import clean_posts
 from postscape.sources.tables import RAW_POSTS, Tables
 from postscape.streaming.clean import start_clean_stream
+from postscape.streaming.labels import start_label_stream
 from postscape.streaming.places import start_geolocate_stream
 
 
@@ -66,3 +68,22 @@ def test_posts_out_of_order_fail_the_stream(spark, small_dir):
     query, _ = start_clean_stream(posts, f"{root}/out", f"{root}/ckpt")
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
+
+
+def test_label_stream_drops_repeats_across_a_restart(spark):
+    # Made-up replies and topics.
+    topics = spark.createDataFrame([(5, "Heavy Rain City"), (2, "City Rain News"), (9, "Miscellaneous"), (1, "Football Cup")],
+                                   "ord long, cluster_label string")
+    names = ["heavy rain city", "Rain City Alert", "cup", "Cup Football Final", "", "Unknown Thing"]
+    replies = spark.createDataFrame([(7, json.dumps([{"id": i, "cluster": n} for i, n in enumerate(names)]))],
+                                    "batch_id long, reply string")
+    root = tempfile.mkdtemp(prefix="stream-labels-")
+    rows = [(7, i, 100 + i) for i in range(6)] + [(8, 0, 200)]
+    for part, arrived in enumerate([rows[:4] + rows[:2], rows[3:], rows]):
+        posts = spark.createDataFrame(arrived, "batch_id long, slot int, seq long")
+        posts.write.parquet(f"{root}/in/part{part}")
+        start_label_stream(spark.readStream.schema(posts.schema).parquet(f"{root}/in/part*"), replies, topics,
+                           f"{root}/out", f"{root}/ckpt").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").select("batch_id", "slot", "seq", "cluster_label").collect())
+    labels = ["Heavy Rain City", "City Rain News", "Miscellaneous", "Football Cup", "Miscellaneous", "Miscellaneous", "Miscellaneous"]
+    assert got == [(*row, label) for row, label in zip(rows, labels)]
