@@ -3,8 +3,10 @@
 Vectors are grouped in lists around centroids. The centroids come from a k-means that
 splits every part that is still too large, so lists are of similar size. Neighbouring lists
 form a region, which is stored and searched together; a vector near a border is stored in
-several. How many regions a query searches is measured: a sample of queries is compared with
-every vector, and the search is made wide enough to find their true neighbours again.
+several. The centroids near a vector are found in a graph that links each centroid to its
+nearest others. A query searches the regions whose distance is within a ratio of the
+nearest one's. That ratio is measured: a sample of queries is compared with every vector,
+and the search is made wide enough to find their true neighbours again.
 Nearness is the largest inner product: vectors get one more coordinate that makes them
 equally long, after which the nearest by distance is the largest by product.
 
@@ -23,9 +25,9 @@ from pyspark.sql import functions as F
 
 from postscape.functions.distributed import cut_lineage
 
-# The fit sees at most about this many vectors and makes at most this many lists.
-FIT_VECTORS = 50_000
-MAX_LISTS = 4096
+# The fit sees at most about this many vectors, and makes a list for every few of them at most.
+FIT_VECTORS = 131_072
+FIT_VECTORS_PER_LIST = 8
 LIST_VECTORS = 256
 REGION_LISTS = 16
 # Queries compared with every vector to measure how wide the search has to be.
@@ -33,6 +35,18 @@ MEASURED_QUERIES = 500
 # Vectors or queries of one region that one task compares at once; larger regions are dealt out.
 PART_ROWS = 8192
 BATCH = 1024
+# Links of each centroid, and centroids from which a query goes on at once.
+LINKS = 12
+STEPS = 4
+# Nearest centroids kept while a vector is stored, and while a query is searched at first.
+STORE_BEAM = 12
+SEARCH_BEAM = 64
+
+
+def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
+    """Indexed vectors with the coordinate that makes all as long as the longest one."""
+    rest = np.maximum(length**2 - (vectors**2).sum(axis=1), 0.0)
+    return np.hstack([vectors, np.sqrt(rest)[:, None]])
 
 
 @dataclass(frozen=True)
@@ -41,26 +55,65 @@ class Centroids:
 
     points: np.ndarray
     length: float
-
-    def lifted(self, vectors: np.ndarray) -> np.ndarray:
-        """Indexed vectors with the coordinate that makes all equally long."""
-        rest = np.maximum(self.length**2 - (vectors**2).sum(axis=1), 0.0)
-        return np.hstack([vectors, np.sqrt(rest)[:, None]])
+    links: np.ndarray
 
     def aimed(self, queries: np.ndarray) -> np.ndarray:
         """Queries scaled to the same length; this leaves the order of products as it is."""
         scale = self.length / np.linalg.norm(queries, axis=1, keepdims=True)
         return np.hstack([queries * scale, np.zeros((len(queries), 1))])
 
-    def distances(self, points: np.ndarray) -> np.ndarray:
-        """Distance of each point to every centroid."""
-        square = (points**2).sum(axis=1)[:, None] - 2 * points @ self.points.T + (self.points**2).sum(axis=1)
-        return np.sqrt(np.maximum(square, 0.0))
-
-    def nearest_regions(self, queries: np.ndarray) -> np.ndarray:
-        """All regions for each query, the one with the nearest centroid first."""
-        starts = np.arange(0, len(self.points), REGION_LISTS)
-        return np.argsort(np.minimum.reduceat(self.distances(self.aimed(queries)), starts, axis=1), axis=1, kind="stable")
+    def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The centroids near each point and their distances, as found along the links.
+
+        Each point starts at the best of a few centroids spread over all and keeps the ``beam``
+        nearest it has met. It goes on from those until all of them have been followed.
+        """
+        points, n = points.astype(np.float32), len(self.points)
+        entries = np.linspace(0, n - 1, max(1, int(n**0.5))).astype(np.int64)
+        found = np.broadcast_to(entries, (len(points), len(entries)))
+        away = ((points**2).sum(axis=1)[:, None] - 2 * points @ self.points[entries].T + (self.points[entries]**2).sum(axis=1))
+        followed = np.zeros(found.shape, dtype=bool)
+        active = np.arange(len(points))
+        ids, best = np.full((len(points), beam), -1), np.full((len(points), beam), np.inf, dtype=np.float32)
+        while len(active):
+            keep = np.argsort(away, axis=1, kind="stable")[:, :beam]
+            found, away, followed = (np.take_along_axis(x, keep, axis=1) for x in (found, away, followed))
+            going = ~np.all(followed | np.isinf(away), axis=1)
+            ids[active[~going], :found.shape[1]], best[active[~going], :found.shape[1]] = found[~going], away[~going]
+            active, found, away, followed = active[going], found[going], away[going], followed[going]
+            if not len(active):
+                break
+            chosen = np.argsort(np.where(followed, np.inf, away), axis=1, kind="stable")[:, :STEPS]
+            np.put_along_axis(followed, chosen, True, axis=1)
+            new = np.sort(self.links[np.take_along_axis(found, chosen, axis=1)].reshape(len(active), -1), axis=1)
+            known = (new[:, :, None] == found[:, None, :]).any(axis=2)
+            known[:, 1:] |= new[:, 1:] == new[:, :-1]
+            gap = self.points[new] - points[active][:, None]
+            new_away = np.where(known, np.inf, np.einsum("ijk,ijk->ij", gap, gap))
+            found, away = np.hstack([found, new]), np.hstack([away, new_away])
+            followed = np.hstack([followed, known])
+        return ids, np.sqrt(np.maximum(best, 0))
+
+    def regions(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        """Distance from each query to every region, that of its nearest centroid; infinite where none was met."""
+        near, away = self.nearest(self.aimed(queries), beam)
+        out = np.full((len(queries), -(-len(self.points) // REGION_LISTS)), np.inf)
+        row = np.broadcast_to(np.arange(len(queries))[:, None], near.shape)
+        met = near >= 0
+        np.minimum.at(out, (row[met], near[met] // REGION_LISTS), away[met])
+        return out
+
+
+def linked(points: np.ndarray) -> np.ndarray:
+    """The nearest other centroids of each one, and its neighbours in order, so that all are connected."""
+    n, links = len(points), []
+    square = (points**2).sum(axis=1)
+    for first in range(0, n, BATCH):
+        away = square - 2 * points[first:first + BATCH] @ points.T
+        away[np.arange(len(away)), np.arange(first, first + len(away))] = np.inf
+        links.append(np.argpartition(away, min(LINKS, n) - 1, axis=1)[:, :LINKS])
+    place = np.arange(n)[:, None]
+    return np.hstack([np.vstack(links), np.maximum(place - 1, 0), np.minimum(place + 1, n - 1)])
 
 
 def _split(points: np.ndarray, rng: np.random.Generator, ways: int) -> np.ndarray:
@@ -94,7 +147,8 @@ def balanced_centroids(points: np.ndarray, n_lists: int, seed: int = 0) -> np.nd
 
 
 def fit_centroids(sample: np.ndarray, length: float, n_lists: int) -> Centroids:
-    return Centroids(balanced_centroids(Centroids(sample, length).lifted(sample), n_lists), length)
+    points = balanced_centroids(lifted(sample, length), n_lists).astype(np.float32)
+    return Centroids(points, length, linked(points))
 
 
 def _stored_regions(centroids, copies: int, ratio: float):
@@ -104,31 +158,46 @@ def _stored_regions(centroids, copies: int, ratio: float):
         for batch in batches:
             for i in range(0, len(batch), BATCH):
                 part = batch.iloc[i:i + BATCH]
-                away = index.distances(index.lifted(np.stack(part["vector"]).astype(np.float64)))
-                near = np.argpartition(away, min(copies, away.shape[1]) - 1, axis=1)[:, :copies]
-                away = np.take_along_axis(away, near, axis=1)
-                rows, at = np.nonzero(away <= ratio * away.min(axis=1, keepdims=True) + 1e-12)
+                near, away = index.nearest(lifted(np.stack(part["vector"]).astype(np.float64), index.length), STORE_BEAM)
+                near, away = near[:, :copies], away[:, :copies]
+                rows, at = np.nonzero((away <= ratio * away[:, :1] + 1e-6) & (near >= 0))
                 rows, region = np.unique(np.stack([rows, near[rows, at] // REGION_LISTS]), axis=1)
                 yield pd.DataFrame({"region": region, "id": part["id"].to_numpy()[rows],
                                     "vector": part["vector"].to_numpy()[rows]})
     return assign
 
 
-def _searched_regions(centroids, sizes: np.ndarray, width: int, least: int):
-    """The ``width`` nearest regions of each query, and further ones until they hold ``least`` rows."""
+def _searched_regions(centroids, sizes: np.ndarray, beam: int, ratio: float, least: int):
+    """The regions within ``ratio`` of each query's nearest one, and further ones until they hold ``least`` rows."""
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index: Centroids = centroids.value
         for batch in batches:
             for i in range(0, len(batch), BATCH):
                 part = batch.iloc[i:i + BATCH]
-                near = index.nearest_regions(np.stack(part["vector"]).astype(np.float64))
+                away = index.regions(np.stack(part["vector"]).astype(np.float64), beam)
+                near = np.argsort(away, axis=1, kind="stable")
+                away = np.take_along_axis(away, near, axis=1)
                 before = np.cumsum(sizes[near], axis=1) - sizes[near]
-                rows, at = np.nonzero((np.arange(near.shape[1]) < width) | (before < least))
+                rows, at = np.nonzero((away <= ratio * away[:, :1]) & np.isfinite(away) | (before < least))
                 yield pd.DataFrame({"region": near[rows, at], "id": part["id"].to_numpy()[rows],
                                     "vector": part["vector"].to_numpy()[rows]})
     return assign
 
 
+def largest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, id and score of the ``k`` largest scores of each row; of equal scores the smaller ids."""
+    if scores.shape[1] > k:
+        least = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
+        row, column = np.nonzero(scores >= least)
+    else:
+        row, column = (x.ravel() for x in np.indices(scores.shape))
+    found, name = scores[row, column], ids[column]
+    order = np.lexsort([name, -found, row])
+    row, name, found = row[order], name[order], found[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], name[kept], found[kept]
+
+
 def _best_of_region(k: int):
     """The ``k`` largest products of each query within one part of a region, in double precision."""
     def search(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -139,9 +208,8 @@ def _best_of_region(k: int):
         for i in range(0, len(asked), BATCH):
             part = asked.iloc[i:i + BATCH]
             scores = np.stack(part["vector"]).astype(np.float64) @ vectors.T
-            top = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
-            found.append(pd.DataFrame({"query": np.repeat(part["id"].to_numpy(), top.shape[1]), "id": ids[top].ravel(),
-                                       "score": np.take_along_axis(scores, top, axis=1).ravel()}))
+            row, near, score = largest(scores, ids, k)
+            found.append(pd.DataFrame({"query": part["id"].to_numpy()[row], "id": near, "score": score}))
         return pd.concat(found, ignore_index=True)
     return search
 
@@ -163,11 +231,12 @@ def _best_of_all(asked, k: int):
     return search
 
 
-def _width_for(recall: float, stored: DataFrame, regions: DataFrame, asked: DataFrame, index: Centroids, k: int) -> int:
-    """How many of its nearest regions a query must search to find this share of its ``k`` true neighbours."""
+def _width_for(recall: float, stored: DataFrame, regions: DataFrame, asked: DataFrame, index: Centroids,
+               k: int) -> tuple[int, float]:
+    """The beam and the distance ratio with which queries find this share of their ``k`` true neighbours."""
     sample = asked.orderBy(F.xxhash64("id"), "id").limit(MEASURED_QUERIES).toPandas()
     if sample.empty:
-        return 1
+        return SEARCH_BEAM, 1.0
     queries = np.stack(sample["vector"]).astype(np.float64)
     shared = stored.sparkSession.sparkContext.broadcast((sample["id"].to_numpy(), queries))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "id")
@@ -175,11 +244,17 @@ def _width_for(recall: float, stored: DataFrame, regions: DataFrame, asked: Data
             .where("query <> id").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k))
     held = regions.select("id", "region").join(true.select("query", "id"), "id").toPandas()
     if held.empty:
-        return 1
-    place = np.argsort(index.nearest_regions(queries), axis=1)
+        return SEARCH_BEAM, 1.0
     row = pd.Series(np.arange(len(sample)), index=sample["id"])[held["query"]].to_numpy()
-    needed = held.assign(place=place[row, held["region"]]).groupby(["query", "id"])["place"].min().to_numpy()
-    return 1 + int(np.quantile(needed, recall, method="higher"))
+    beam = SEARCH_BEAM
+    while True:
+        away = index.regions(queries, beam)
+        ratio = away[row, held["region"]] / np.maximum(away.min(axis=1), 1e-9)[row]
+        needed = held.assign(ratio=ratio).groupby(["query", "id"])["ratio"].min().to_numpy()
+        enough = float(np.quantile(needed, recall, method="higher"))
+        if np.isfinite(enough) or beam >= len(index.points):
+            return beam, enough
+        beam *= 2
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -207,17 +282,18 @@ def _distinct_vectors(usable: DataFrame, k: int) -> DataFrame:
 
 
 def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-                   vector_col: str = "embedding", width: int = 48, recall: float = 0.95, copies: int = 3,
+                   vector_col: str = "embedding", recall: float = 0.95, copies: int = 3,
                    copy_ratio: float = 1.05) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, its own id left out.
 
     Returns query_id, rank (from 1), the id and score; equal scores go to the smaller id.
-    ``queries`` has the columns of ``vectors``. A query searches the regions of at least ``width``
-    lists, and as many more as a sample of the queries needs to find the share ``recall`` of its
-    true neighbours in this table, or as it takes to find ``k`` vectors. A vector is stored in the
+    ``queries`` has the columns of ``vectors``. A query searches the regions within a ratio of
+    the nearest one's distance, as wide as a sample of the queries needs to find the share
+    ``recall`` of its true neighbours in this table, and more where those hold fewer than ``k``
+    vectors. A vector is stored in the
     regions of up to ``copies`` lists within ``copy_ratio`` of the nearest one's distance. Null, zero
     and non-finite vectors, vectors of an unusual length and null ids take no part; rows repeated
-    as a whole count once; other columns are ignored.
+    as a whole count once; an empty table gives no rows; other columns are ignored.
     """
     stored = cut_lineage(_distinct_vectors(usable_vectors(vectors, id_col, vector_col), k + 1))
     asked = usable_vectors(queries, id_col, vector_col).distinct()
@@ -228,7 +304,7 @@ def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
         return vectors.sparkSession.createDataFrame([], result)
     sample = stored if n <= FIT_VECTORS else stored.where(F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_VECTORS)
     points = np.stack(sample.select("vector").toPandas()["vector"]).astype(np.float64)
-    index = fit_centroids(points, longest, min(MAX_LISTS, 1 + n // LIST_VECTORS))
+    index = fit_centroids(points, longest, 1 + min(n // LIST_VECTORS, FIT_VECTORS // FIT_VECTORS_PER_LIST))
     centroids = vectors.sparkSession.sparkContext.broadcast(index)
 
     one_each = asked.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")
@@ -237,9 +313,9 @@ def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     sizes = np.zeros(-(-len(index.points) // REGION_LISTS), np.int64)
     for region, rows in regions.groupBy("region").count().collect():
         sizes[region] = rows
-    width = max(-(-width // REGION_LISTS), _width_for(recall, stored, regions, one_each, index, k))
+    beam, ratio = _width_for(recall, stored, regions, one_each, index, k)
     # A vector is stored at most ``copies`` times, so this many rows hold k + 1 different ones.
-    wanted = cut_lineage(one_each.mapInPandas(_searched_regions(centroids, sizes, width, copies * (k + 1)), schema))
+    wanted = cut_lineage(one_each.mapInPandas(_searched_regions(centroids, sizes, beam, ratio, copies * (k + 1)), schema))
 
     def parts(df, name):
         return df.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias(name))

@@ -76,5 +76,24 @@ def test_a_query_in_a_tiny_list_still_gets_all_its_rows(spark, monkeypatch):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     vectors[:, 0] = -np.abs(vectors[:, 0])
     vectors[0] = np.eye(8)[0]
-    got = search(spark, list(enumerate(vectors.astype(np.float32))), "vec_id = 0", width=1)
+    got = search(spark, list(enumerate(vectors.astype(np.float32))), "vec_id = 0", recall=0.0)
     assert len(got[0]) == 20
+
+
+def test_equal_scores_of_different_vectors_go_to_the_smaller_id(spark):
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [1.0, float(i % 7), float(i)]) for i in range(1, 61)]
+    got = search(spark, rows, "vec_id = 0", k=20)
+    assert [i for i, _ in got[0]] == list(range(1, 21))
+
+
+def test_the_graph_finds_the_nearest_of_thousands_of_centroids():
+    rng = np.random.default_rng(6)
+    groups = rng.normal(size=(40, 16)) * 5
+    sample = groups[rng.integers(0, 40, 30_000)] + rng.normal(size=(30_000, 16))
+    index = ann_search.fit_centroids(sample, float(np.linalg.norm(sample, axis=1).max()), 4000)
+    assert len(index.points) > 3000
+    points = ann_search.lifted(sample[:500], index.length)
+    near, away = index.nearest(points, 32)
+    exact = np.linalg.norm(points[:, None] - index.points[None].astype(np.float64), axis=2)
+    assert np.mean(near[:, 0] == exact.argmin(axis=1)) >= 0.97
+    assert np.allclose(away[:, 0], exact[np.arange(500), near[:, 0]], atol=1e-2)
