@@ -65,7 +65,9 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
-        lower = pc.ascii_lower(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "))
+        lines = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
+        # Control tokens count only as they are spelled, so texts that may have some keep their case.
+        lower = pc.if_else(pc.match_substring(lines, "<|"), lines, pc.ascii_lower(lines))
         words = pc.split_pattern(pc.replace_substring_regex(lower, "([a-z])([.,;:!?]) ", r"\1 \2 "), " ")
         coded = words.flatten().dictionary_encode()
         place = self._places(coded.dictionary.to_pylist())
@@ -120,29 +122,40 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 4096,
             .mapInArrow(_cut(tokenizer_file, capacity, end_id), PIECE))
 
 
-class _Lengths:
-    """How many pieces of each length are left, and exact fills of a gap from them."""
+class SumIndex:
+    """How many pieces of each length are left, and for every sum the combination that makes it.
+
+    Lengths only run out, so a pair or triple that has failed a sum never serves it again: the
+    index keeps for each sum where its next combination is to be looked for.
+    """
 
     def __init__(self, counts: np.ndarray):
         self.left = counts.copy()
+        self.next_pair = np.maximum(1, np.arange(len(counts)) - len(counts) + 1)
+        self.next_triple = np.arange(len(counts)) - 2
 
     def single(self, gap: int) -> tuple[int, ...]:
         return (gap,) if gap < len(self.left) and self.left[gap] > 0 else ()
 
+    def _smaller_half(self, gap: int) -> int:
+        """The smaller length of the first pair that makes ``gap``, beyond half of it if there is none."""
+        a = np.arange(self.next_pair[gap], gap // 2 + 1)
+        fits = (self.left[a] > 0) & (self.left[gap - a] > (a == gap - a))
+        return int(a[fits.argmax()]) if fits.any() else gap // 2 + 1
+
     def pair(self, gap: int) -> tuple[int, ...]:
-        a = np.arange(max(1, gap - len(self.left) + 1), gap // 2 + 1)
-        fits = np.flatnonzero((self.left[a] > 0) & (self.left[gap - a] > (a == gap - a)))
-        return (int(gap - a[fits[0]]), int(a[fits[0]])) if len(fits) else ()
+        a = self.next_pair[gap] = self._smaller_half(gap)
+        return (gap - a, a) if 2 * a <= gap else ()
 
     def triple(self, gap: int) -> tuple[int, ...]:
-        for c in np.flatnonzero(self.left[:gap - 1] > 0)[::-1]:
-            if 3 * c < gap:
-                break
-            self.left[c] -= 1
-            rest = self.pair(int(gap - c))
-            self.left[c] += 1
-            if rest:
-                return (int(c), *rest)
+        while 3 * (c := int(self.next_triple[gap])) >= gap > 2:
+            if self.left[c] > 0:
+                self.left[c] -= 1
+                a = self._smaller_half(gap - c)
+                self.left[c] += 1
+                if 2 * a <= gap - c:
+                    return c, gap - c - a, a
+            self.next_triple[gap] -= 1
         return ()
 
     def best_fit(self, gap: int) -> tuple[int, ...]:
@@ -156,7 +169,7 @@ def plan_patterns(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ..
     ``counts[n]`` is the number of pieces of length n. Every pattern uses up at least one
     length (but for a remainder), so their number is bounded by the capacity.
     """
-    lengths, patterns = _Lengths(counts), []
+    lengths, patterns = SumIndex(counts), []
     left = lengths.left
     longest = capacity
     while True:

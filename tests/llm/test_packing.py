@@ -3,13 +3,14 @@
 import os
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from postscape.llm.packing import WordTokens, pack_documents, plan_patterns
+from postscape.llm.packing import SumIndex, WordTokens, pack_documents, plan_patterns
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -53,7 +54,7 @@ def test_odd_rows_and_long_texts(spark):
 
 def test_words_give_the_tokenizers_ids_with_a_small_memory():
     texts = ["It's  a\n\ntest,\ttest. 　 Ünïcödé é ́x", "don't 12 345 !?! ΣΑΣ <|endoftext|> ok", "", " ", "a b a b",
-             "It's. Don't, x.. A. É. a.b. İX. end."]
+             "<|EndOfText|> A. b", "Word<|STARTOFTEXT|> End. <|endoftext|>", "It's. Don't, x.. A. É. a.b. İX. end."]
     tokenizer, words = Tokenizer.from_file(FILE), WordTokens(FILE, limit=3)
     for _ in range(3):
         assert [list(i) for i in words.encode(pa.array(texts))] == \
@@ -71,3 +72,17 @@ def test_plan_uses_every_piece_once():
         np.add.at(used, list(parts), n)
     assert (used == counts).all()
     assert sum(n for _, n in patterns) <= 1.01 * (counts * np.arange(101)).sum() / 100 + 1
+
+
+def test_sums_are_found_as_long_as_lengths_last():
+    rng = np.random.default_rng(3)
+    index = SumIndex(rng.integers(0, 3, 31))
+    while index.left[1:].any():
+        gap = int(rng.integers(1, 31))
+        left = [n for n in range(1, 31) for _ in range(index.left[n])]
+        for find, size in ((index.pair, 2), (index.triple, 3)):
+            found = find(gap)
+            possible = any(sum(c) == gap for c in combinations(left, size))
+            assert bool(found) == possible
+            assert not found or (sum(found) == gap and all(found.count(n) <= index.left[n] for n in found))
+        index.left[rng.choice(left)] -= 1
