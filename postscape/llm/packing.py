@@ -39,7 +39,7 @@ class WordTokens:
     that has them.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 200_000):
+    def __init__(self, tokenizer_file: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
