@@ -61,18 +61,25 @@ def label_words(c) -> F.Column:
     return F.filter(words, lambda w: F.length(w) >= 3)
 
 
-def merge_similar_labels(labels: DataFrame, min_shared: int = 2) -> DataFrame:
+def word_pairs(label: str) -> F.Column:
+    """Every two different words of 3 or more characters of a label, each pair in alphabetical order."""
+    words = F.array_sort(label_words(F.col(label)))
+    return F.flatten(F.transform(words, lambda a: F.transform(
+        F.filter(words, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+
+def merge_similar_labels(labels: DataFrame) -> DataFrame:
     """(label, merged, survives) for labels (label, first_ord) walked in first_ord order.
 
-    A label maps to the earliest surviving label sharing ``min_shared`` words of 3 or
-    more characters; otherwise it survives. This is the greedy pass of
-    near-deduplication over a word-overlap graph.
+    A label maps to the earliest surviving label sharing two words of 3 or more
+    characters; otherwise it survives. This is the greedy pass of near-deduplication
+    over a graph of labels that have a pair of words in common; a single common word
+    brings no labels together.
     """
-    words = labels.select("label", "first_ord", F.explode(label_words(F.col("label"))).alias("w"))
-    left = words.select("w", F.col("first_ord").alias("a"))
-    right = words.select("w", F.col("first_ord").alias("b"))
-    edges = (left.join(right, "w").where(F.col("a") < F.col("b"))
-             .groupBy("a", "b").count().where(F.col("count") >= min_shared).select("a", "b"))
+    pairs = labels.select("first_ord", F.explode(word_pairs("label")).alias("pair"))
+    left = pairs.select("pair", F.col("first_ord").alias("a"))
+    right = pairs.select("pair", F.col("first_ord").alias("b"))
+    edges = left.join(right, "pair").where(F.col("a") < F.col("b")).select("a", "b").distinct()
     dropped = greedy_survivors(edges)
     by_ord = labels.select(F.col("first_ord").alias("dropped_by"), F.col("label").alias("merged"))
     status = (labels.join(dropped.withColumnRenamed("seq", "first_ord"), "first_ord", "left")

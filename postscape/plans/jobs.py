@@ -344,14 +344,22 @@ def point_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_geolocated(spark, tables_dir):
-    """post_topics posts with keywords, title, place, point and layout."""
+    """post_topics posts with keywords, title, place and point."""
     from postscape.operators.places import geolocate
     from postscape.plans.stages import label_clusters
     t = Tables(spark, tables_dir)
     posts = _topic_posts(spark, tables_dir)
     labelled = label_clusters(posts.select("seq", "ord", "cluster_label", "cleaned_text")).drop("cluster_label", "ord", "cleaned_text")
     located = geolocate(posts, t.gazetteer)
-    return located.join(labelled, "seq").join(t.post_layout, "seq", "left")
+    return located.join(labelled, "seq")
+
+
+def _exported(spark, tables_dir, label):
+    """The map and summary of all labelled posts with their layout, written to a fresh folder."""
+    from postscape.plans.stages import export_map
+    from postscape.session import new_run_dir
+    posts = _labelled_geolocated(spark, tables_dir).join(Tables(spark, tables_dir).post_layout, "seq", "left")
+    return export_map(posts, new_run_dir(spark, label))
 
 
 def cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,16 +378,11 @@ def write_cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def export_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscape.plans.stages import export_map
-    from postscape.session import new_run_dir
-    result = export_map(_labelled_geolocated(spark, tables_dir), new_run_dir(spark, "export_map"))
-    return result.features
+    return _exported(spark, tables_dir, "export_map").features
 
 
 def write_geojson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from postscape.plans.stages import export_map
-    from postscape.session import new_run_dir
-    return export_map(_labelled_geolocated(spark, tables_dir), new_run_dir(spark, "write_geojson")).documents
+    return _exported(spark, tables_dir, "write_geojson").documents
 
 
 def topic_map_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

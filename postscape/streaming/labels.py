@@ -12,21 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postscape.functions.distributed import cut_lineage
-from postscape.operators.topics import FALLBACK_LABEL, extract_assignments, label_words, normalize_label
-
-
-def _word_pairs(label: str) -> F.Column:
-    """Every two different words of a label, in alphabetical order."""
-    words = F.array_sort(label_words(F.col(label)))
-    pairs = F.flatten(F.transform(words, lambda a: F.transform(F.filter(words, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    return F.explode(pairs)
+from postscape.operators.topics import FALLBACK_LABEL, extract_assignments, normalize_label, word_pairs
 
 
 def match_topics(names: DataFrame, topics: DataFrame) -> DataFrame:
     """(label, cluster_label): the topic for each name ``label``; ``topics`` has (cluster_label, first_ord)."""
-    index = topics.select("cluster_label", "first_ord", _word_pairs("cluster_label").alias("pair")).groupBy("pair").agg(
+    index = topics.select("cluster_label", "first_ord", F.explode(word_pairs("cluster_label")).alias("pair")).groupBy("pair").agg(
         F.min(F.struct("first_ord", "cluster_label")).alias("topic"))
-    similar = (names.select("label", _word_pairs("label").alias("pair")).join(index, "pair")
+    similar = (names.select("label", F.explode(word_pairs("label")).alias("pair")).join(index, "pair")
                .groupBy("label").agg(F.min("topic").alias("topic")))
     same = topics.select(F.col("cluster_label").alias("label"), F.lit(True).alias("same"))
     return names.join(same, "label", "left").join(similar, "label", "left").select(
