@@ -4,10 +4,12 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from conftest import duck_for
 
-from postscape.operators.map_tiles import map_tiles
+from postscape.operators.map_tiles import MAP_TILES_SQL, map_tiles
 from postscape.operators.topic_history import carry_cluster_ids, repost_spread, topic_trends
 from postscape.operators.topic_vectors import rescue_miscellaneous, suspect_labels
+from postscape.plans.jobs import map_tiles_job
 
 
 def test_trends_count_gaps_as_zero(spark):
@@ -65,6 +67,13 @@ def test_tiles_add_up_between_zooms(spark):
     assert (8, 255, 0) in tiles and (8, 0, 255) in tiles
 
 
+def test_tiles_equal_sql(spark, small_dir):
+    rows = sorted(map(tuple, map_tiles_job(spark, small_dir).collect()))
+    want = sorted(duck_for(small_dir).execute(MAP_TILES_SQL).fetchall())
+    assert [r[:5] + r[7:] for r in rows] == [r[:5] + r[7:] for r in want]
+    assert np.allclose([r[5:7] for r in rows], [r[5:7] for r in want])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Two groups of posts around two directions; a few carry the other group's label or none."""
