@@ -125,12 +125,12 @@ def redact(text: str, findings) -> str:
 
 def redact_secrets(documents: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES,
                    text_col: str = "text") -> DataFrame:
-    """``documents`` with every found secret replaced in the text; all rows and columns stay."""
+    """``documents`` with every found secret replaced in the text; all rows and columns stay, null texts too."""
     found = scan_history(documents.withColumn("_text", F.col(text_col)), ledger_dir, rules, "_text")
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series, findings: pd.Series) -> pd.Series:
-        return pd.Series([redact(t, f) for t, f in zip(texts, findings)])
+        return pd.Series([t if t is None else redact(t, f) for t, f in zip(texts, findings)], dtype=object)
 
     redacted = F.when(F.size("findings") > 0, clean(F.col("_text"), F.col("findings"))).otherwise(F.col("_text"))
     return found.withColumn(text_col, redacted).select(*documents.columns)
