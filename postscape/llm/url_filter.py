@@ -23,6 +23,8 @@ SOFT_TERMS = ("sex", "adult", "nude", "naked", "erotic", "escort", "cam", "casin
               "jackpot", "dating", "hot", "girls", "teen", "viagra", "cialis", "pills", "torrent", "crack", "warez")
 
 OUT = "host string, path string, rule string, verdict string, strict_hits int, soft_hits int"
+# Most terms that a vocabulary table may hold, as every task builds the whole automaton.
+MAX_TERMS = 1_000_000
 ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
@@ -64,6 +66,20 @@ def build_automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasi
     return automaton
 
 
+def read_terms(terms: DataFrame, max_terms: int = MAX_TERMS) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """(strict, soft) terms from a table with ``term`` and ``strict`` (boolean).
+
+    Null and empty terms are left out, and null ``strict`` means soft. A term listed as both
+    is strict. Fails when there are more than ``max_terms`` different rows.
+    """
+    listed = terms.where("term <> ''").select("term", F.coalesce("strict", F.lit(False)).alias("strict")).distinct()
+    rows = listed.limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"the vocabulary has more than {max_terms} terms")
+    strict = {r["term"].lower() for r in rows if r["strict"]}
+    return tuple(sorted(strict)), tuple(sorted({r["term"].lower() for r in rows} - strict))
+
+
 def count_terms(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     """Number of different strict and soft terms that stand alone in the URL."""
     text, hits = url.lower(), set()
@@ -81,7 +97,8 @@ def judge_urls(pages: DataFrame, rules: tuple[SiteRule, ...] = (), strict: tuple
 
     The longest fitting rule decides; without one, a URL is blocked for one strict or
     ``min_soft`` different soft terms, else allowed. Null URLs and URLs without ``://``
-    have an empty host and path; null ones are allowed. Columns of ``pages`` with
+    have an empty host and path; null ones are allowed. ``read_terms`` reads ``strict`` and
+    ``soft`` from a table. Columns of ``pages`` with
     the names of the added ones are replaced; rows are never merged or dropped.
     """
     by_host: dict[str, list[SiteRule]] = {}
