@@ -1,10 +1,12 @@
 """A quality classifier trained on weak labels.
 
-Overlapping heuristic labellers vote on a bounded sample of documents; each may be wrong
-or abstain. Expectation maximisation (Dawid and Skene, 1979) estimates how accurate each
-labeller is and from that the probability that a document is bad. These posteriors train
-a linear scorer over hashed features, which then judges every whole text. There are two
-targets with labellers of their own: junk (no prose) and toxic language.
+Overlapping heuristic labellers vote on a bounded sample of documents, and each may be
+wrong. Most are rules about the text. One looks for words that mark other labelled
+documents as bad, never for words taken from the document itself. A label that was given
+counts as one more labeller. Expectation maximisation (Dawid and Skene, 1979) estimates
+how accurate each labeller is and from that the probability that a document is bad. These
+posteriors train a linear scorer over hashed features, which then judges every whole text.
+There are two targets with labellers of their own: junk (no prose) and toxic language.
 """
 
 from __future__ import annotations
@@ -25,9 +27,13 @@ BUCKETS = 1 << 20
 # Most labelled documents that the fit looks at.
 FIT_DOCUMENTS = 12_000
 PUNCTUATION = ".,;:!?\"'()[]"
-# Insults that mark toxic English text.
-INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown", "dumb",
-           "bastard", "asshole", "bitch", "retard")
+# Parts of the labelled documents; telling words of all other parts judge the documents of one.
+PARTS = 10
+# Words that tell English text; only there do the next two lists vote.
+ENGLISH = ("the", "and")
+# What toxic English text calls people, and how it describes them.
+INSULTS = ("idiot", "moron", "loser", "scum", "trash", "clown", "bastard", "asshole", "bitch", "retard", "imbecile", "vermin")
+CONTEMPT = ("stupid", "worthless", "pathetic", "disgusting", "dumb", "filthy", "ugly", "useless", "brainless", "repulsive")
 # Character classes: 1 upper case, 2 other letters, 3 symbols that prose hardly uses, 0 the rest.
 CLASSES = np.zeros(256, dtype=np.uint8)
 CLASSES[[*range(65, 91), *range(192, 223)]] = 1
@@ -90,7 +96,7 @@ class _Sample:
 
     def __init__(self, buckets: list[np.ndarray]):
         self.sizes = np.array([len(b) for b in buckets], dtype=np.int64)
-        self.doc = np.repeat(np.arange(len(buckets)), self.sizes)
+        self.doc = np.repeat(np.arange(len(buckets), dtype=np.int32), self.sizes)
         self.bucket = np.concatenate([*buckets, np.zeros(0, np.int32)])
 
     def has_any(self, chosen: np.ndarray) -> np.ndarray:
@@ -148,13 +154,15 @@ class QualityModel:
 def _votes(sample: _Sample, shares: np.ndarray, known: np.ndarray, target: str) -> np.ndarray:
     """What each labeller says about each document; the last one is the given label."""
     if target == "junk":
-        heuristics = [shares[:, i] > least for i, least in enumerate((0.1, 0.4, 0.04, 0.25))]
+        votes = [shares[:, i] > least for i, least in enumerate((0.1, 0.4, 0.04, 0.25))]
     else:
-        insults = np.zeros(BUCKETS, dtype=bool)
-        insults[word_features(list(INSULTS))[:, 0]] = True
-        heuristics = [sample.has_any(insults)]
-    heuristics.append(sample.has_any(sample.telling(known)))
-    return np.column_stack([*heuristics, known]).astype(np.int8)
+        english, *found = [sample.has_any(np.isin(np.arange(BUCKETS), word_features(list(words))[:, 0]))
+                           for words in (ENGLISH, INSULTS, CONTEMPT)]
+        votes = [np.where(english | hit, hit, -1) for hit in found]
+    part = np.arange(len(known)) % PARTS
+    found = [sample.has_any(sample.telling(np.where(part == i, -1, known))) for i in range(PARTS)]
+    votes.append(np.choose(part, found))
+    return np.column_stack([*votes, known]).astype(np.int8)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +178,8 @@ def train_quality(documents: DataFrame, labels: DataFrame, fit_documents: int =
     """Fit on at most about ``fit_documents`` of the documents in ``labels`` (doc_id, quality, toxic).
 
     quality 0 means junk, toxic 1 toxic; null means not known, and the labellers decide.
-    Several labels of one document count as the worst. Without any labelled document the
-    model rejects nothing.
+    Several labels of one document count as the worst, and repeated rows of a document each
+    count. Without any labelled document, or any document at all, the model rejects nothing.
     """
     worst = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         (1 - F.min("quality")).cast("int").alias("junk"), F.max("toxic").cast("int").alias("toxic"))
