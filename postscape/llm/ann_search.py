@@ -32,6 +32,8 @@ LIST_VECTORS = 256
 REGION_LISTS = 16
 # Queries compared with every vector to measure how wide the search has to be.
 MEASURED_QUERIES = 500
+# Vectors that every query is compared with first; what scores below the best of these isn't passed on.
+FLOOR_VECTORS = 16_384
 # Vectors or queries of one region that one task compares at once; larger regions are dealt out.
 PART_ROWS = 8192
 BATCH = 1024
@@ -41,11 +43,14 @@ STEPS = 4
 # Nearest centroids kept while a vector is stored, and while a query is searched at first.
 STORE_BEAM = 12
 SEARCH_BEAM = 64
+# Distances below this count as this one, so that their ratios stay finite.
+NO_DISTANCE = 1e-6
 
 
 def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
-    """Indexed vectors with the coordinate that makes all as long as the longest one."""
-    rest = np.maximum(length**2 - (vectors**2).sum(axis=1), 0.0)
+    """Indexed vectors in units of the longest one's length, with the coordinate that makes all that long."""
+    vectors = vectors / length
+    rest = np.maximum(1.0 - (vectors**2).sum(axis=1), 0.0)
     return np.hstack([vectors, np.sqrt(rest)[:, None]])
 
 
@@ -59,8 +64,8 @@ class Centroids:
 
     def aimed(self, queries: np.ndarray) -> np.ndarray:
         """Queries scaled to the same length; this leaves the order of products as it is."""
-        scale = self.length / np.linalg.norm(queries, axis=1, keepdims=True)
-        return np.hstack([queries * scale, np.zeros((len(queries), 1))])
+        queries = queries / np.abs(queries).max(axis=1, keepdims=True)
+        return np.hstack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros((len(queries), 1))])
 
     def nearest(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The centroids near each point and their distances, as found along the links.
@@ -100,7 +105,7 @@ class Centroids:
         out = np.full((len(queries), -(-len(self.points) // REGION_LISTS)), np.inf)
         row = np.broadcast_to(np.arange(len(queries))[:, None], near.shape)
         met = near >= 0
-        np.minimum.at(out, (row[met], near[met] // REGION_LISTS), away[met])
+        np.minimum.at(out, (row[met], near[met] // REGION_LISTS), np.maximum(away[met], NO_DISTANCE))
         return out
 
 
@@ -167,20 +172,46 @@ def _stored_regions(centroids, copies: int, ratio: float):
     return assign
 
 
-def _searched_regions(centroids, sizes: np.ndarray, beam: int, ratio: float, least: int):
-    """The regions within ``ratio`` of each query's nearest one, and further ones until they hold ``least`` rows."""
+def _floors(queries: np.ndarray, some: np.ndarray, k: int) -> np.ndarray:
+    """A score that each query's ``k`` best vectors reach: the ``k``-th largest product with ``some`` of them."""
+    if len(some) < k:
+        return np.full(len(queries), -np.inf)
+    scores = np.partition(queries @ some.T, len(some) - k, axis=1)[:, len(some) - k]
+    slack = 1e-9 * np.linalg.norm(queries, axis=1) * np.linalg.norm(some, axis=1).max()
+    return scores - slack
+
+
+def _best_of_some(some, k: int):
+    """The ``k`` largest products of each query with the vectors that give its floor, so that it always finds as many."""
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, vectors = some.value
+        for batch in batches:
+            for i in range(0, len(batch), BATCH):
+                part = batch.iloc[i:i + BATCH]
+                row, near, score = largest(np.stack(part["vector"]).astype(np.float64) @ vectors.T, ids, k)
+                yield pd.DataFrame({"query": part["id"].to_numpy()[row], "id": near, "score": score})
+    return search
+
+
+def _searched_regions(centroids, some, sizes: np.ndarray, beam: int, ratio: float, copies: int, k: int):
+    """The regions within ``ratio`` of each query's nearest one, and further ones until they hold ``k`` vectors.
+
+    A vector is stored at most ``copies`` times, so ``copies * k`` rows hold that many.
+    """
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index: Centroids = centroids.value
         for batch in batches:
             for i in range(0, len(batch), BATCH):
                 part = batch.iloc[i:i + BATCH]
-                away = index.regions(np.stack(part["vector"]).astype(np.float64), beam)
+                queries = np.stack(part["vector"]).astype(np.float64)
+                away = index.regions(queries, beam)
                 near = np.argsort(away, axis=1, kind="stable")
                 away = np.take_along_axis(away, near, axis=1)
                 before = np.cumsum(sizes[near], axis=1) - sizes[near]
-                rows, at = np.nonzero((away <= ratio * away[:, :1]) & np.isfinite(away) | (before < least))
+                rows, at = np.nonzero((away <= ratio * away[:, :1]) & np.isfinite(away) | (before < copies * k))
                 yield pd.DataFrame({"region": near[rows, at], "id": part["id"].to_numpy()[rows],
-                                    "vector": part["vector"].to_numpy()[rows]})
+                                    "vector": part["vector"].to_numpy()[rows],
+                                    "floor": _floors(queries, some.value[1], k)[rows]})
     return assign
 
 
@@ -199,7 +230,7 @@ def largest(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 
 def _best_of_region(k: int):
-    """The ``k`` largest products of each query within one part of a region, in double precision."""
+    """The ``k`` largest products of each query within one part of a region that reach its floor, in double precision."""
     def search(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if stored.empty or asked.empty:
             return pd.DataFrame({"query": [], "id": [], "score": []})
@@ -209,6 +240,8 @@ def _best_of_region(k: int):
             part = asked.iloc[i:i + BATCH]
             scores = np.stack(part["vector"]).astype(np.float64) @ vectors.T
             row, near, score = largest(scores, ids, k)
+            high = score >= part["floor"].to_numpy()[row]
+            row, near, score = row[high], near[high], score[high]
             found.append(pd.DataFrame({"query": part["id"].to_numpy()[row], "id": near, "score": score}))
         return pd.concat(found, ignore_index=True)
     return search
@@ -249,7 +282,7 @@ def _width_for(recall: float, stored: DataFrame, regions: DataFrame, asked: Data
     beam = SEARCH_BEAM
     while True:
         away = index.regions(queries, beam)
-        ratio = away[row, held["region"]] / np.maximum(away.min(axis=1), 1e-9)[row]
+        ratio = away[row, held["region"]] / away.min(axis=1)[row]
         needed = held.assign(ratio=ratio).groupby(["query", "id"])["ratio"].min().to_numpy()
         enough = float(np.quantile(needed, recall, method="higher"))
         if np.isfinite(enough) or beam >= len(index.points):
@@ -282,7 +315,7 @@ def _distinct_vectors(usable: DataFrame, k: int) -> DataFrame:
 
 
 def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
-                   vector_col: str = "embedding", recall: float = 0.95, copies: int = 3,
+                   vector_col: str = "embedding", recall: float = 0.98, copies: int = 3,
                    copy_ratio: float = 1.05) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, its own id left out.
 
@@ -297,13 +330,15 @@ def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     """
     stored = cut_lineage(_distinct_vectors(usable_vectors(vectors, id_col, vector_col), k + 1))
     asked = usable_vectors(queries, id_col, vector_col).distinct()
-    size = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    n, longest = stored.agg(F.count(F.lit(1)), F.sqrt(F.max(size))).first()
+    n, largest = stored.agg(F.count(F.lit(1)), F.max(F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double")))))).first()
     result = f"query_id long, rank int, {id_col} long, score double"
     if not n:
         return vectors.sparkSession.createDataFrame([], result)
+    size = F.aggregate("vector", F.lit(0.0), lambda a, x: a + F.pow(x / F.lit(largest), F.lit(2.0)))
+    longest = largest * stored.agg(F.sqrt(F.max(size))).first()[0]
     sample = stored if n <= FIT_VECTORS else stored.where(F.pmod(F.xxhash64("id"), F.lit(n)) < FIT_VECTORS)
-    points = np.stack(sample.select("vector").toPandas()["vector"]).astype(np.float64)
+    sample = sample.select("id", "vector").toPandas()
+    points = np.stack(sample["vector"]).astype(np.float64)
     index = fit_centroids(points, longest, 1 + min(n // LIST_VECTORS, FIT_VECTORS // FIT_VECTORS_PER_LIST))
     centroids = vectors.sparkSession.sparkContext.broadcast(index)
 
@@ -314,22 +349,24 @@ def search_nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col:
     for region, rows in regions.groupBy("region").count().collect():
         sizes[region] = rows
     beam, ratio = _width_for(recall, stored, regions, one_each, index, k)
-    # A vector is stored at most ``copies`` times, so this many rows hold k + 1 different ones.
-    wanted = cut_lineage(one_each.mapInPandas(_searched_regions(centroids, sizes, beam, ratio, copies * (k + 1)), schema))
+    some = vectors.sparkSession.sparkContext.broadcast((sample["id"].to_numpy()[:FLOOR_VECTORS], points[:FLOOR_VECTORS]))
+    wanted = cut_lineage(one_each.mapInPandas(
+        _searched_regions(centroids, some, sizes, beam, ratio, copies, k + 1), f"{schema}, floor double"))
 
     def parts(df, name):
         return df.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias(name))
 
     counts = parts(regions, "vs").join(parts(wanted, "qs"), "region")
 
-    def dealt(df, own, other):
+    def dealt(df, own, other, *more):
         every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
         return (df.join(counts, "region").withColumn(own, F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
-                .select("region", "id", "vector", own, every))
+                .select("region", "id", "vector", *more, own, every))
 
-    keys = ["region", "vs", "qs"]
-    near = (dealt(regions, "vs", "qs").groupBy(*keys).cogroup(dealt(wanted, "qs", "vs").groupBy(*keys))
-            .applyInPandas(_best_of_region(k + 1), "query long, id long, score double")
+    keys, found = ["region", "vs", "qs"], "query long, id long, score double"
+    near = (dealt(regions, "vs", "qs").groupBy(*keys).cogroup(dealt(wanted, "qs", "vs", "floor").groupBy(*keys))
+            .applyInPandas(_best_of_region(k + 1), found)
+            .unionByName(one_each.mapInPandas(_best_of_some(some, k + 1), found))
             .groupBy("query", "id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)

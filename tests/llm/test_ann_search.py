@@ -69,6 +69,21 @@ def test_recall_holds_with_several_hundred_lists(spark, monkeypatch):
     assert hits / (20 * len(want)) >= 0.93
 
 
+def test_recall_with_rare_queries_and_any_scale(spark, monkeypatch):
+    """One query in twenty-five is of another kind; also with values whose squares overflow single precision."""
+    monkeypatch.setattr(ann_search, "LIST_VECTORS", 8)
+    rng = np.random.default_rng(7)
+    groups = rng.normal(size=(60, 16))
+    vectors = groups[rng.integers(0, 60, 6000)] + 0.05 * rng.normal(size=(6000, 16))
+    vectors[::500] = rng.normal(size=(12, 16))
+    for scale in (1.0, 1e25):
+        rows = list(enumerate((vectors * scale).astype(np.float32)))
+        want, got = brute_force(rows, rows[::20], 20), search(spark, rows, "vec_id % 20 = 0")
+        assert all(len(got[q]) == 20 for q in want)
+        found = np.array([len({i for _, i in best} & {i for i, _ in got[q]}) / 20 for q, best in want.items()])
+        assert found.mean() >= 0.97
+
+
 def test_a_query_in_a_tiny_list_still_gets_all_its_rows(spark, monkeypatch):
     monkeypatch.setattr(ann_search, "LIST_VECTORS", 8)
     rng = np.random.default_rng(5)
