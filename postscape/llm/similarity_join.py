@@ -112,6 +112,17 @@ def _roots(similar: np.ndarray, ids: np.ndarray) -> np.ndarray:
         roots = lowest
 
 
+def _agreement(sketches: np.ndarray) -> np.ndarray:
+    """The share of equal bytes for each pair of sketches (one a row, up to 255 bytes)."""
+    n, width = sketches.shape
+    if n < width:
+        return np.stack([(sketches == row).mean(axis=1) for row in sketches])
+    same = np.zeros((n, n), dtype=np.uint8)
+    for place in np.ascontiguousarray(sketches.T):
+        same += place[:, None] == place
+    return same / np.float32(width)
+
+
 def _bucket_stars(min_similarity: float):
     """Compare all sketches of a bucket and link each set to the root of its component."""
     def work(group: pd.DataFrame) -> pd.DataFrame | None:
@@ -119,8 +130,12 @@ def _bucket_stars(min_similarity: float):
             return None
         ids = group["set_id"].to_numpy()
         low = np.frombuffer(b"".join(group["sketch"]), dtype=np.uint8).reshape(len(ids), -1)
-        same = np.stack([(low == row).mean(axis=1) for row in low])
-        roots = _roots(same >= min_similarity, ids)
+        similar = _agreement(low) >= min_similarity
+        alike = np.flatnonzero(similar.sum(axis=1) > 1)
+        if not len(alike):
+            return None
+        ids = ids[alike]
+        roots = _roots(similar[np.ix_(alike, alike)], ids)
         linked = roots != ids
         return pd.DataFrame({"a": roots[linked], "b": ids[linked]}) if linked.any() else None
     return sorted_groups("bucket", work)
@@ -155,22 +170,54 @@ def _child_buckets(threshold: float, n_runs: int | None = None):
     return split
 
 
+def _unconnected_blocks(crowded: DataFrame, stars: DataFrame) -> DataFrame:
+    """(set_id, bucket): blocks in which the members of crowded buckets meet that ``stars`` leave apart.
+
+    Members outside the largest component of their bucket are its strangers. Blocks are the
+    cells of a grid: a stranger is in all cells of its row and every member in all cells of its
+    column, so each stranger meets the whole bucket. A bucket that is connected has no blocks.
+    """
+    roots = connected_components(stars).withColumnRenamed("node", "set_id")
+    placed = cut_lineage(crowded.join(roots, "set_id", "left")
+                         .select("bucket", "set_id", F.coalesce("root", "set_id").alias("root")))
+    grids = (placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("core"), F.sum("n").alias("n"))
+             .where("n > core.n")
+             .select("bucket", F.col("core.root").alias("core"),
+                     F.ceil((F.col("n") - F.col("core.n")) / BLOCK_SETS).cast("int").alias("rows"),
+                     F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("columns")))
+    row = F.pmod(F.xxhash64("set_id", F.lit("row")), "rows").cast("int")
+    column = F.pmod(F.xxhash64("set_id"), "columns").cast("int")
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
+    cells = F.when(F.col("root") == F.col("core"), down).otherwise(F.array_union(down, across))
+    return (placed.join(grids, "bucket").select("set_id", "bucket", F.explode(cells).alias("cell"))
+            .select("set_id", F.xxhash64("bucket", "cell.row", "cell.column").alias("bucket")))
+
+
 def candidate_stars(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """(a, b): links that connect all sets found together in a bucket and alike by sketch.
 
-    Buckets above BUCKET_SETS are split again on further tokens. Where copies are so alike
-    that no token parts them, the bucket is dealt into parts that share a few members:
-    sets of such a bucket resemble most others of it, so every part connects.
+    Buckets above BUCKET_SETS are split again on further tokens. Where no token parts them,
+    the bucket is dealt into parts that share a few members, which connects near copies of
+    one text at little cost. Members that this leaves apart are then compared with the whole bucket.
     """
+    short = sets.select("set_id", F.col("short_sketch").alias("sketch"))
+
+    def linked(buckets: DataFrame) -> DataFrame:
+        return (buckets.join(short, "set_id").repartition("bucket").sortWithinPartitions("bucket")
+                .mapInPandas(_bucket_stars(threshold - SKETCH_SLACK), "a long, b long").distinct())
+
     members = (sets.select("set_id", "sketch")
                .mapInArrow(_child_buckets(threshold, runs_needed(recall)), "bucket long, set_id long"))
-    leaves = None
+    leaves = crowded = None
     for depth in range(1, MAX_DEPTH + 1):
         members = cut_lineage(members)
         sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         sized = members.join(sizes, "bucket")
         large = F.col("n") > BUCKET_SETS
         if depth == MAX_DEPTH:
+            crowded = sized.where(large).select("bucket", "set_id")
             parts = F.ceil(F.col("n") / BUCKET_SETS).cast("int")
             shared = F.xxhash64("bucket", "set_id") % F.greatest(F.col("n") / 8, F.lit(1)).cast("long") == 0
             part = F.when(large & shared, F.sequence(F.lit(0), parts - 1)).otherwise(
@@ -184,9 +231,10 @@ def candidate_stars(sets: DataFrame, threshold: float, recall: float) -> DataFra
             break
         members = (sized.where(large).select("set_id", "bucket").join(sets.select("set_id", "sketch"), "set_id")
                    .mapInArrow(_child_buckets(threshold), "bucket long, set_id long"))
-    short = sets.select("set_id", F.col("short_sketch").alias("sketch"))
-    return (leaves.join(short, "set_id").repartition("bucket").sortWithinPartitions("bucket")
-            .mapInPandas(_bucket_stars(threshold - SKETCH_SLACK), "a long, b long").distinct())
+    if crowded is None or sizes.where(large).isEmpty():
+        return linked(leaves)
+    stars = cut_lineage(linked(leaves))
+    return stars.unionByName(linked(_unconnected_blocks(crowded, stars)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from postscape.llm.similarity_join import drop_near_duplicates, near_duplicate_classes, runs_needed
+from postscape.llm import similarity_join
+from postscape.llm.similarity_join import (candidate_stars, connected_components, drop_near_duplicates,
+                                            near_duplicate_classes, runs_needed)
 
 
 def shingles(text):
@@ -75,6 +78,23 @@ def test_a_large_group_of_near_copies_is_counted_in_full(spark, monkeypatch):
     assert max(r[2] for r in want) > 300
 
 
+def test_pairs_inside_a_large_bucket_of_unlike_sets_are_found(spark, monkeypatch):
+    """Every token is in a third of the sets, so buckets stay large, yet only the planted pairs are alike."""
+    monkeypatch.setattr(similarity_join, "BUCKET_SETS", 4)
+    monkeypatch.setattr(similarity_join, "BLOCK_SETS", 64)
+    rng = np.random.default_rng(8)
+    values = rng.integers(0, 2**32, (3, similarity_join.HASHES), dtype=np.uint32)
+    tokens = rng.integers(0, 3, (6000, similarity_join.HASHES))
+    copies = tokens[:100].copy()
+    copies[:, :6] = (copies[:, :6] + 1) % 3
+    sketches = np.take_along_axis(values, np.concatenate([tokens, copies]), axis=0)
+    sets = spark.createDataFrame([(i, bytearray(s.tobytes()), bytearray(s.tobytes()[::4])) for i, s in enumerate(sketches)],
+                                 "set_id long, sketch binary, short_sketch binary")
+    roots = {r["node"]: r["root"] for r in connected_components(candidate_stars(sets, 0.8, 0.995)).collect()}
+    assert [i for i in range(100) if roots.get(i, -1) != roots.get(6000 + i, -2)] == []
+    assert len(set(roots.values())) > 50
+
+
 def test_texts_that_differ_only_in_form_are_links(spark):
     text = " ".join(f"w{i}" for i in range(60))
     forms = [text, text.upper(), text + ".", text.replace(" ", ", ")]
