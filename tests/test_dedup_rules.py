@@ -3,6 +3,9 @@
 import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from postscape.operators import dedup as D
 
 
@@ -103,3 +106,23 @@ def test_a_word_in_every_post_makes_no_candidates(spark):
     texts = {i: " ".join(["common", "words", *[f"own{i}x{j}" for j in range(10)]]) for i in range(3000)}
     sets = D._word_sets(frame(spark, texts), "cleaned_text")
     assert D.segment_candidates(sets, 0.9).count() < 100
+
+
+def test_bucket_links_do_not_depend_on_how_rows_are_batched():
+    """Each bucket alone: the first post takes those alike to it, then the next of the rest."""
+    rng = np.random.default_rng(3)
+    rows, want = [], set()
+    for bucket, size in enumerate([1, 2, 1, 40, 3, 7, 1]):
+        sets = [frozenset(rng.choice(12, rng.integers(8, 11), replace=False).tolist()) for _ in range(size)]
+        waiting = [(100 * bucket + i, s) for i, s in enumerate(sets)]
+        rows += [(bucket, seq, sorted(s)) for seq, s in waiting]
+        while waiting:
+            (first, own), *waiting = waiting
+            alike = {seq for seq, s in waiting if len(own & s) / len(own | s) >= 0.8}
+            want |= {(first, seq) for seq in alike}
+            waiting = [w for w in waiting if w[0] not in alike]
+    table = pa.Table.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "seq", "words"])
+    for batch_rows in (1, 3, 16, 100):
+        found = [b.to_pydict() for b in D._bucket_links(0.8)(iter(table.to_batches(batch_rows)))]
+        pairs = [pair for f in found for pair in zip(f["a"], f["b"])]
+        assert set(pairs) == want and len(pairs) == len(want) > 10
