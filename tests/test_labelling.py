@@ -32,6 +32,15 @@ def first_label_wins(requests):
     return pd.Series([json.dumps({label: labels[0] for label in labels}) for labels in requests["labels"]])
 
 
+def lists_held(requests):
+    """Names each post after the number of label lists in memory and checks that the prompt has every label."""
+    held = len({id(labels) for labels in requests["known_labels"]})
+    complete = all(f"- {label}\n" in prompt for labels, prompt in zip(requests["known_labels"], requests["prompt"])
+                   for label in labels)
+    return pd.Series([json.dumps([{"id": 0, "cluster": f"held {held} complete {complete} batch {b}"}])
+                      for b in requests["batch_id"]])
+
+
 def count_words(texts):
     return [np.array([len(t.split()), 1.0], dtype=np.float32) for t in texts]
 
@@ -76,3 +85,10 @@ def test_consolidation_goes_on_until_few_labels_are_left(spark):
     labels = spark.createDataFrame([(f"Label {i:03d}", i) for i in range(512)], "label string, first_ord bigint")
     found = TX.consolidate_in_chunks(labels, TX.model_replies(first_label_wins), limit=2, chunk=2).collect()
     assert len(found) == 512 and {r.theme for r in found} == {"Label 000"}
+
+
+def test_requests_of_a_task_share_one_list_of_all_known_labels(spark):
+    batches = spark.range(60).selectExpr("id AS batch_id", "0 AS slot", "id AS seq")
+    texts = spark.range(60).selectExpr("id AS seq", "'made up' AS cleaned_text")
+    found = TX.assign_topics(batches, texts, lists_held).collect()
+    assert {r.batch_id: r.name for r in found} == {b: f"held 1 complete True batch {b}" for b in range(60)}
